@@ -224,7 +224,7 @@ def lookup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.lookup_by_key(t, "products", catalog.edited_product_keys(t))
 
 
-def lucky_pick(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def lucky_pick(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     return catalog.lucky_pick(_t(spark, data_dir), seed)
 
 
