@@ -20,7 +20,7 @@ def _frame(spark, name, rows):
 
 
 def _fold(events, stock, names):
-    """Sequential reference fold of cart events, one event at a time."""
+    """Plain sequential fold of cart events, one event at a time."""
     def qty(raw):
         if raw is None:
             return 1
