@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import sequence_packing
+from salesframe.llm import exact_dedup, sequence_packing, substring_dedup
 from salesframe.llm.encoders import tokenizer_path
 
 
@@ -18,3 +18,15 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in as few sequences of at most 2048 tokens as best fit finds."""
     return sequence_packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all that share its text."""
+    return exact_dedup.mark_copies(table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document earlier ones have too, and a digest of the words that stay."""
+    cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D\x20]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
