@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import exact_dedup, sequence_packing, substring_dedup
+from salesframe.llm import exact_dedup, sequence_packing, substring_dedup, warc_archive
 from salesframe.llm.encoders import tokenizer_path
+from salesframe.session import checkpoint_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path that nothing uses yet, in the folder that all executors share."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4()}"
+
+
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in as few sequences of at most 2048 tokens as best fit finds."""
     return sequence_packing.pack_documents(table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"))
@@ -30,3 +36,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D\x20]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read these back and report each record."""
+    path = new_folder(spark, "pages.warc")
+    pages = table(spark, data_dir, "pages")
+    warc_archive.write_archive(pages, path)
+    kind = pages.schema["page_id"].dataType
+    found = warc_archive.check_payloads(warc_archive.read_chunks(spark, path))
+    return found.select(F.expr("nullif(record, '')").cast(kind).alias("page_id"), F.col("bytes").alias("payload_bytes"),
+                        F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
+                        F.col("refers_to").cast(kind).alias("refers_to"), "intact")

@@ -57,7 +57,7 @@ def unpacked(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                   block_chars: int = 2_000_000, range_hashes: int = 4_000_000) -> DataFrame:
+                   block_chars: int = 2_000_000, range_hashes: int = 2_000_000) -> DataFrame:
     """Cut out every word that lies in a window of ``size`` words which a smaller id's text has too.
 
     Words are runs of anything but ASCII white space. Windows are judged on the
