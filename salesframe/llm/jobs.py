@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import exact_dedup, sequence_packing, substring_dedup, warc_archive
+from salesframe.llm import exact_dedup, sequence_packing, substring_dedup, toxicity, warc_archive
 from salesframe.llm.encoders import tokenizer_path
 from salesframe.session import checkpoint_dir
 
+#: Scores from here on count as toxic.
+TOXIC_FROM = 0.7
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -48,3 +51,20 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.expr("nullif(record, '')").cast(kind).alias("page_id"), F.col("bytes").alias("payload_bytes"),
                         F.col("digest").alias("payload_digest"), F.col("kind").alias("record_type"),
                         F.col("refers_to").cast(kind).alias("refers_to"), "intact")
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document's label is kept from learning; about every third is."""
+    return F.crc32(F.col(id_col).cast("string")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    """Learned from the labels that are not held out, with statistics over all documents."""
+    return toxicity.fit(table(spark, data_dir, "documents"), table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity from 0 to 1, with its nearest labelled examples."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(spark, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
