@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import exact_dedup, sequence_packing, substring_dedup, toxicity, warc_archive
+from salesframe.llm import exact_dedup, fingerprints, sequence_packing, substring_dedup, toxicity, warc_archive
 from salesframe.llm.encoders import tokenizer_path
 from salesframe.session import checkpoint_dir
 
@@ -68,3 +68,9 @@ def toxic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     scored = toxicity.score(docs, toxicity_model(spark, data_dir))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "evidence")
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, and how alike they are."""
+    found = fingerprints.compare_with_edits(table(spark, data_dir, "documents"))
+    return found.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
