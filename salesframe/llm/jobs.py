@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import exact_dedup, fingerprints, sequence_packing, substring_dedup, toxicity, warc_archive
+from salesframe.llm import exact_dedup, fingerprints, ngram_join, sequence_packing, substring_dedup, toxicity, warc_archive
 from salesframe.llm.encoders import tokenizer_path
 from salesframe.session import checkpoint_dir
 
@@ -74,3 +74,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of edited copies, and how alike they are."""
     found = fingerprints.compare_with_edits(table(spark, data_dir, "documents"))
     return found.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near copies and the number of its links."""
+    return ngram_join.near_classes(table(spark, data_dir, "documents"))
