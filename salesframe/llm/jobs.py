@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import exact_dedup, fingerprints, ngram_join, sequence_packing, substring_dedup, toxicity, warc_archive
+from salesframe.llm import (exact_dedup, fingerprints, ngram_join, sentencepiece_codec, sequence_packing, site_quality, substring_dedup,
+                            token_shards, toxicity, warc_archive)
 from salesframe.llm.encoders import tokenizer_path
 from salesframe.session import checkpoint_dir
 
@@ -79,3 +80,27 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of near copies and the number of its links."""
     return ngram_join.near_classes(table(spark, data_dir, "documents"))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they spell its text again."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    docs = table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = sentencepiece_codec.decode_ids(sentencepiece_codec.encode_texts(docs, model), model)
+    return found.select("doc_id", F.size("ids").alias("n_ids"), "ids", (F.col("decoded") == F.col("text")).alias("spells_text"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shards in training order, read these back and digest each sequence."""
+    path = new_folder(spark, "shards")
+    token_shards.write_shards(table(spark, data_dir, "documents"), path, tokenizer_path("byte_bpe_50k.tiktoken"))
+    return token_shards.read_shards(spark, path).select("slot", (F.octet_length("ids") / 2).cast("int").alias("length"), F.crc32("ids").alias("ids_crc32"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality from its own text and from its source and language there."""
+    docs, labels = (table(spark, data_dir, name) for name in ("documents", "labels"))
+    classifier = site_quality.fit(docs, labels.where(~held_out()))
+    found = site_quality.with_sites(site_quality.classify(docs, classifier), ["source", "lang"])
+    return found.select("doc_id", "source", "lang", held_out().alias("held_out"), "evidence", "site_quality", "quality",
+                        (F.col("quality") >= 0.5).alias("kept"))
