@@ -12,6 +12,7 @@ import pickle
 import tempfile
 from collections.abc import Iterator
 from functools import partial
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,6 +82,9 @@ class RadixTrie:
                 file = tempfile.TemporaryFile()
                 for entry in self.entries(child, prefix + child.label):
                     pickle.dump(entry, file)
+                for below in spilled_nodes(child):
+                    for entry in read_entries(below.spilled):
+                        pickle.dump(entry, file)
                 child.children, child.keep, child.rows, child.spilled = {}, None, 0, file
         self.used = sum(NODE_BYTES + len(c.label) for c in fork.children.values())
         self.memory = max(self.memory, 2 * self.used)
@@ -97,20 +101,33 @@ class RadixTrie:
     def owners(self) -> Iterator[tuple[bytes, int | None, int]]:
         """All strings; each spilled subtree is built anew by itself."""
         yield from self.entries(self.root, b"")
-        stack = [self.root]
-        while stack:
-            node = stack.pop()
-            stack.extend(node.children.values())
-            if node.spilled is not None:
-                with node.spilled as file:
-                    file.seek(0)
-                    below = RadixTrie(self.memory)
-                    while True:
-                        try:
-                            below.insert(*pickle.load(file))
-                        except EOFError:
-                            break
-                    yield from below.owners()
+        for node in spilled_nodes(self.root):
+            below = RadixTrie(self.memory)
+            for entry in read_entries(node.spilled):
+                below.insert(*entry)
+            yield from below.owners()
+
+
+def spilled_nodes(top: Node) -> Iterator[Node]:
+    """The nodes from ``top`` down whose strings lie in files."""
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        stack.extend(node.children.values())
+        if node.spilled is not None:
+            yield node
+
+
+def read_entries(file: IO[bytes]) -> Iterator[tuple[bytes, int | None, int]]:
+    """What was written to a spill file, which is closed and gone afterwards."""
+    with file:
+        file.seek(0)
+        while True:
+            try:
+                entry = pickle.load(file)
+            except EOFError:
+                return
+            yield entry
 
 
 def distinct_texts(batches: Iterator[pa.RecordBatch], memory: int) -> Iterator[pa.RecordBatch]:

@@ -27,7 +27,7 @@ def with_blocks(df: DataFrame, id_col: str, text_col: str, block: str, chars: in
     n = max(1, math.ceil(total / chars))
     shares = [k / n for k in range(1, n)]
     limits = df.agg(F.percentile_approx(F.col(id_col).cast("double"), shares, max(10_000, 20 * n))).first()[0] if shares else []
-    splits = [-math.inf, *sorted(set(limits or [])), math.inf]
+    splits = [-math.inf, *sorted(set(limits or [0.0])), math.inf]
     number = free_name(df, "id_as_number")
     return (Bucketizer(splits=splits, inputCol=number, outputCol=block, handleInvalid="keep")
             .transform(df.withColumn(number, F.col(id_col).cast("double")))
