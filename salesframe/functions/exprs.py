@@ -92,9 +92,20 @@ def ascii_decimal(c: str | Column) -> Column:
 
 
 def ascii_integer(c: str | Column) -> Column:
-    """Parse ASCII digits with an optional sign as a long; anything else is null."""
+    """Parse ASCII digits with an optional sign as a long; anything else, or what
+    a long cannot hold, is null."""
     v = col(c)
-    return F.when(v.rlike(r"^[+-]?[0-9]{1,18}$"), v.try_cast("bigint"))
+    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("bigint"))
+
+
+def is_natural(c: str | Column) -> Column:
+    """Whether a text is an ASCII integer of at least 0, however long."""
+    return col(c).rlike(r"^(\+?[0-9]+|-0+)$")
+
+
+def is_positive(c: str | Column) -> Column:
+    """Whether a text is a plain ASCII decimal above 0, however long or small."""
+    return col(c).rlike(r"^\+?([0-9]+(\.[0-9]*)?|\.[0-9]+)$") & col(c).rlike("[1-9]")
 
 
 def money_text(c: str | Column) -> Column:

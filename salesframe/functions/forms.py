@@ -51,10 +51,10 @@ def error_array(rules: Sequence[tuple[Column, str]]) -> Column:
 
 def is_digits(c: Column) -> Column:
     """Only ASCII digits (a numeric key given as text)."""
-    return c.rlike(r"^[0-9]{1,18}$")
+    return c.rlike(r"^[0-9]+$")
 
 
 def target_number(c: str = "target") -> Column:
-    """The post's target as a number when it is ASCII digits, else null."""
+    """The post's target as a long when it is ASCII digits that fit one, else null."""
     v = F.col(c)
     return F.when(is_digits(v), v.try_cast("bigint"))

@@ -832,7 +832,7 @@ def place_orders(t: Tables) -> Change:
                          name="_k").crossJoin(F.broadcast(top_line))
     lines = numbered.select((F.col("_top") + F.col("_k")).alias("orderDetailsNumber"),
                             "orderNumber", "productCode",
-                            F.col("quantity").cast("int").alias("quantityOrdered"),
+                            F.least("quantity", F.lit(2**31 - 1)).cast("int").alias("quantityOrdered"),
                             F.col("price").alias("priceEach"), "orderLineNumber")
     out = req.select("post_id", "_ok", "line_count", "_total").join(
         orders.select("post_id", "orderNumber"), "post_id", "left")

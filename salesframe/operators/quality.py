@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesframe.functions.exprs import ascii_decimal, ascii_integer, fold_key
+from salesframe.functions.exprs import ascii_decimal, fold_key, is_natural, is_positive
 from salesframe.functions.forms import WHITESPACE_CLASS, error_array, posts_of, with_fields
 from salesframe.sources.schemas import (
     FOREIGN_KEYS, LOAD_ORDER, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS, UNIQUE_KEYS,
@@ -66,12 +66,11 @@ def product_rules(mode_edit: Column) -> list[tuple[Column, str]]:
         too_long = _filled(name) & (F.length(_f(name)) > limit)
         rules.append((code_rule & too_long if name == "productCode" else too_long,
                       f"too_long:{name}"))
-    stock = ascii_integer(_f("quantityInStock"))
     buy, msrp = ascii_decimal(_f("buyPrice")), ascii_decimal(_f("MSRP"))
     rules += [
-        (_filled("quantityInStock") & ~F.coalesce(stock >= 0, F.lit(False)), "bad_stock"),
-        (_filled("buyPrice") & ~F.coalesce(buy > 0, F.lit(False)), "bad_buy_price"),
-        (_filled("MSRP") & ~F.coalesce(msrp > 0, F.lit(False)), "bad_msrp"),
+        (_filled("quantityInStock") & ~is_natural(_f("quantityInStock")), "bad_stock"),
+        (_filled("buyPrice") & ~is_positive(_f("buyPrice")), "bad_buy_price"),
+        (_filled("MSRP") & ~is_positive(_f("MSRP")), "bad_msrp"),
         (buy.isNotNull() & msrp.isNotNull() & (msrp < buy), "msrp_below_buy"),
         (_filled("productLine") & ~F.col("_line_known"), "unknown_line"),
         (code_rule & _filled("productCode") & F.col("_code_taken"), "code_taken"),
@@ -145,11 +144,10 @@ def validate_customers(t: Tables) -> DataFrame:
 
 
 def payment_rules() -> list[tuple[Column, str]]:
-    amount = ascii_decimal(_f("amount"))
     return [
         (~_filled("checkNumber"), "required:checkNumber"),
         (~_filled("amount"), "required:amount"),
-        (_filled("amount") & ~F.coalesce(amount > 0, F.lit(False)), "bad_amount"),
+        (_filled("amount") & ~is_positive(_f("amount")), "bad_amount"),
         (_filled("checkNumber") & (F.length(_f("checkNumber")) < 5), "short_check"),
     ]
 

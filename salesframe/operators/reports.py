@@ -390,3 +390,20 @@ def product_line_profitability(t: Tables, status: str = "Shipped",
         safe_ratio(profit, F.col("rev")).alias("estGrossMargin"),
         "distinctCustomers", "rev")
     return small_positions(out, [F.col("rev").desc(), "productLine"]).drop("rev")
+
+
+def page_counts(t: Tables) -> DataFrame:
+    """Rows and pages of the three listings that are shown in pages.
+
+    The catalog and the office analysis have 10 rows a page, an order history 7;
+    it is that of the customer with the most orders (the lowest number of equals).
+    Only the catalog shows a page when it is empty.
+    """
+    orders = t.order_headers.groupBy("customerNumber").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "customerNumber").limit(1)
+    counts = [("catalog", t.products.agg(F.count("*").alias("n")), 10, 1),
+              ("orders", orders.agg(F.coalesce(F.max("n"), F.lit(0)).alias("n")), 7, 0),
+              ("office_analysis", office_category_analysis(t).agg(F.count("*").alias("n")), 10, 0)]
+    rows = [n.select(F.lit(listing).alias("listing"), F.col("n").alias("row_count"), F.lit(size).alias("page_size"),
+                     F.greatest(F.ceil(F.col("n") / size), F.lit(least)).cast("int").alias("page_count"))
+            for listing, n, size, least in counts]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])

@@ -210,6 +210,10 @@ def sort_catalog(spark: SparkSession, data_dir: str, sort: str = "stock_desc") -
     return catalog.sort_catalog(_t(spark, data_dir), sort)
 
 
+def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_counts(_t(spark, data_dir))
+
+
 def paginate(spark: SparkSession, data_dir: str, page: int = 3, per_page: int = 7) -> DataFrame:
     return catalog.paginate(_t(spark, data_dir), page, per_page)
 

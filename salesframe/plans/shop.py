@@ -60,7 +60,7 @@ def cart_orders(t: Tables, as_of: dt.date | str) -> tuple[DataFrame, DataFrame,
                            F.lit("In Process").alias("status"),
                            F.lit(WEB_ORDER_COMMENT).alias("comments"), "customerNumber")
     details = lines.select("orderDetailsNumber", "orderNumber", "productCode",
-                           F.col("quantity").cast("int").alias("quantityOrdered"),
+                           F.least("quantity", F.lit(2**31 - 1)).cast("int").alias("quantityOrdered"),
                            F.col("price").alias("priceEach"),
                            F.col("orderLineNumber").cast("smallint").alias("orderLineNumber"))
     left_open = open_carts.join(buyers, "customerNumber", "left_anti")

@@ -1,82 +1,83 @@
 """Parsing SQL dump text (multi-row ``INSERT … VALUES``) into table rows.
 
-Every statement sits on its own line and statements are independent, so the
-text is split by line across tasks. Per statement, regular expressions pull
-out the table name, the optional column list and the tuples; per tuple, the
-fields. Strings resolve backslash escapes and doubled quotes; ``NULL`` becomes
-null. A tuple whose fields cannot be read, or whose field count does not fit
-the columns, is reported with ``parse_ok`` false instead of being dropped.
-Tuples are numbered from 1 in file order with the distributed ranking.
+A statement ends with a semicolon at the end of a line and may span many lines;
+statements are independent, so tasks split the text between them. A tuple is
+read field by field from its opening bracket. Strings resolve backslash escapes
+and doubled quotes; ``NULL`` becomes null. A tuple that cannot be read, or whose
+field count does not fit the columns, is reported with ``parse_ok`` false, and
+reading goes on at the next one. Tuples are numbered from 1 in file order with
+the distributed ranking.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesframe.functions.ranking import positions
 from salesframe.sources.schemas import SCHEMAS
 
-STRING = r"'(?:[^'\\]|\\.|'')*'"
-FIELD = STRING + r"|NULL|[^,()'\s]+"
-TUPLE = r"\((?:" + STRING + r"|[^'()])*\)"
-STATEMENT = r"^\s*INSERT\s+INTO\s+`?(\w+)`?\s*(\(([^)]*)\))?\s*VALUES\s*(.*?);?\s*$"
+HEAD = re.compile(r"(?:^|\n)\s*INSERT\s+INTO\s+`?(\w+)`?\s*(?:\(([^)]*)\))?\s*VALUES\s*", re.I)
+FIELD = re.compile(r"\s*(?:'((?:[^'\\]|\\.|'')*)'|([^\s,()']+))\s*([,)])", re.S)
+NEXT_TUPLE = re.compile(r"\)\s*,\s*\(")
+ESCAPE = re.compile(r"\\(.)|''", re.S)
+# What a letter after a backslash stands for; other characters stand for themselves.
+ESCAPED = {"0": "\0", "n": "\n", "t": "\t", "r": "\r", "b": "\b", "Z": "\x1a"}
+
 
-_NUL = "\u0000"
+def unescape(text: str) -> str:
+    """A quoted string's text, with all escapes resolved in one pass."""
+    return ESCAPE.sub(lambda m: "'" if m[1] is None else ESCAPED.get(m[1], m[1]), text)
 
 
-def _unescape(token: Column) -> Column:
-    """Field text as it stood: NULL is null, quotes removed, escapes resolved."""
-    inner = F.regexp_extract(token, r"^'(.*)'$", 1)
-    s = F.regexp_replace(inner, r"\\\\", _NUL)
-    for code, char in (("n", "\n"), ("t", "\t"), ("r", "\r"), ("0", "\u0000"), ("Z", "\u001a")):
-        s = F.regexp_replace(s, r"\\" + code, char.replace("\\", "\\\\"))
-    s = F.regexp_replace(s, r"\\(.)", "$1")
-    s = F.regexp_replace(s, "''", "'")
-    s = F.regexp_replace(s, _NUL, r"\\\\")
-    quoted = token.startswith("'")
-    return (F.when(token == F.lit("NULL"), F.lit(None).cast("string"))
-            .when(quoted, s).otherwise(token))
+def read_tuples(statement: str, at: int) -> Iterator[list[str | None] | None]:
+    """The fields of each tuple from position ``at`` on; None for one that cannot be read."""
+    at = statement.find("(", at)
+    while at >= 0:
+        fields, place = [], at + 1
+        while match := FIELD.match(statement, place):
+            quoted, plain, mark = match.groups()
+            fields.append(unescape(quoted) if quoted is not None else None if plain == "NULL" else plain)
+            place = match.end()
+            if mark == ")":
+                yield fields
+                at = statement.find("(", place)
+                break
+        else:
+            yield None
+            following = NEXT_TUPLE.search(statement, place)
+            at = following.end() - 1 if following else -1
 
 
 def parse_dump(lines: DataFrame) -> DataFrame:
-    """``lines`` has ``file``, ``line_no`` and ``value`` (one statement per line).
+    """``lines`` has ``file``, ``line_no`` and ``value`` (one statement each).
 
     Returns table_name, tuple_no (from 1 within each file), parse_ok and values.
     """
-    st = lines.select(
-        "file", "line_no",
-        F.regexp_extract("value", STATEMENT, 1).alias("table_name"),
-        F.regexp_extract("value", STATEMENT, 3).alias("columns"),
-        F.regexp_extract("value", STATEMENT, 4).alias("body"))
-    st = st.filter(F.col("table_name") != "")
-    tuples = st.select("file", "line_no", "table_name", "columns",
-                       F.posexplode(F.regexp_extract_all("body", F.lit(TUPLE), 0))
-                       .alias("pos", "tuple"))
-    inner = F.regexp_extract("tuple", r"^\((.*)\)$", 1)
-    fields = F.regexp_extract_all(inner, F.lit(FIELD), 0)
-    leftover = F.regexp_replace(F.regexp_replace(inner, FIELD, ""), r"[\s,]", "")
-    declared = F.size(F.split(F.regexp_replace("columns", r"[`\s]", ""), ","))
-    expected = F.when(F.col("columns") == "", F.col("_n_schema")).otherwise(declared)
-    schema_sizes = F.create_map(*[x for name, s in SCHEMAS.items()
-                                  for x in (F.lit(name), F.lit(len(s.fields)))])
-    parsed = (tuples.withColumn("_n_schema", schema_sizes[F.col("table_name")])
-              .withColumn("_fields", fields)
-              .withColumn("parse_ok", (leftover == "") & (F.size("_fields") == expected)))
-    values = F.when(F.col("parse_ok"), F.transform("_fields", _unescape))
-    numbered = positions(parsed.select("file", "line_no", "pos", "table_name", "parse_ok",
-                                       values.alias("values")),
-                         [F.col("line_no").asc(), F.col("pos").asc()], group=["file"],
-                         name="tuple_no")
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples():
+                if head := HEAD.search(row.value):
+                    table, columns = head[1], head[2]
+                    width = len(columns.split(",")) if columns else len(SCHEMAS[table].fields) if table in SCHEMAS else None
+                    found = [x if x is not None and len(x) == (width or len(x)) else None for x in read_tuples(row.value, head.end())]
+                    yield pd.DataFrame({"file": row.file, "line_no": row.line_no, "pos": range(len(found)), "table_name": table,
+                                        "parse_ok": [x is not None for x in found], "values": found})
+
+    parsed = lines.select("file", "line_no", "value").mapInPandas(
+        parse, "file string, line_no bigint, pos int, table_name string, parse_ok boolean, values array<string>")
+    numbered = positions(parsed, [F.col("line_no").asc(), F.col("pos").asc()], group=["file"], name="tuple_no")
     return numbered.select("table_name", F.col("tuple_no").cast("long"), "parse_ok", "values")
 
 
 def read_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Dump files as (file, line_no, value) with lines numbered in file order."""
-    raw = spark.read.text(path).select(
-        F.input_file_name().alias("file"),
-        F.monotonically_increasing_id().alias("line_no"), "value")
-    return raw
+    """Dump files as (file, line_no, value), a statement each, numbered in file order."""
+    return spark.read.option("lineSep", ";\n").text(path).select(
+        F.input_file_name().alias("file"), F.monotonically_increasing_id().alias("line_no"), "value")
 
 
 def typed_rows(parsed: DataFrame, table: str, columns: list[str] | None = None) -> DataFrame:

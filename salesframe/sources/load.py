@@ -29,17 +29,17 @@ def bulk_load(spark: SparkSession, raw_dir: str, out_dir: str,
         try:
             verify_schema(spark, raw_dir, name)
             raw = read_table(spark, raw_dir, name)
+            read = raw.count()
+            target = os.path.join(out_dir, name)
+            written = write_table(raw, target, replace=True)
         except Exception:  # a missing or unreadable table ends the load
             report.append((position, name, None, None, None))
             break
-        target = os.path.join(out_dir, name)
-        written = write_table(raw, target)
         loaded[name] = spark.read.schema(raw.schema).parquet(target)
         # Checks read the typed copies; parents were loaded first, and a parent
         # not yet loaded (only employees → employees) is this very table.
         bundle = Tables(spark, out_dir, loaded)
         flagged = flag_rows(bundle, name).filter(F.size("violations") > 0).count()
-        read = loaded[name].count()
         report.append((position, name, read, written, flagged))
     return spark.createDataFrame(
         report, "position int, table_name string, rows_read long, rows_written long, "

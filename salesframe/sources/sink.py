@@ -2,8 +2,9 @@
 
 A table is first written to a staging folder beside its destination and then
 renamed into place, so readers never see a half-written table and a rerun
-after a failure starts clean (the failed staging folder keeps its own unique
-name and stays invisible). Writing into an existing folder is refused. Row
+after a failure starts clean (the staging folder's name starts with ``_``, which
+readers skip, and it is removed on failure). Writing into an existing folder is
+refused unless it is to be replaced; the old copy then moves aside. Row
 counts come from a Spark ``Observation`` on the write itself, not a second pass.
 """
 
@@ -34,19 +35,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``df`` as Parquet to a new folder ``path``; return rows written."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> int:
+    """Write ``df`` as Parquet to the folder ``path``; return rows written.
+
+    With ``replace``, a table already there moves to a hidden folder beside it,
+    ``_<name>.replaced-…``, which is the caller's to delete.
+    """
     spark = df.sparkSession
-    if path_exists(spark, path):
+    if path_exists(spark, path) and not replace:
         raise TableExists(path)
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    folder, name = os.path.split(path.rstrip("/"))
+    staging = f"{folder}/_{name}.staging-{uuid.uuid4().hex}"
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, path)
+    try:
+        writer.parquet(staging)
+    except Exception:
+        fs.delete(src, True)
+        raise
+    if fs.exists(dst):
+        _, old = _fs(spark, f"{folder}/_{name}.replaced-{uuid.uuid4().hex}")
+        if not fs.rename(dst, old):
+            raise OSError(f"could not move the old copy of {path} aside")
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {path}")
     return int(obs.get["rows"])
