@@ -31,7 +31,7 @@ class Codec:
         self.longest = max(map(len, pieces))
         self.lowest = min(scores.values()) - 10
         self.follows: dict[tuple[str, str], bool] = {}
-        self.chunks = ChunkEncoder(self.encode_chunks)
+        self.chunks = ChunkEncoder(self.encode_chunks, keep=300_000)
 
     def merged(self, text: str) -> list[str]:
         """Join the neighbours with the best score, the first of equals, until none are a piece."""
@@ -46,7 +46,7 @@ class Codec:
     def may_follow(self, before: str, piece: str) -> bool:
         pair = (before, piece)
         if pair not in self.follows:
-            if len(self.follows) > 1_000_000:
+            if len(self.follows) > 200_000:
                 self.follows.clear()
             self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
         return self.follows[pair]
