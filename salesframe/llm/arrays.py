@@ -123,7 +123,7 @@ class ChunkEncoder:
     ``keep`` chunks are remembered between batches.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep: int = 1_500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep: int = 500_000):
         self.encode, self.keep = encode, keep
         self.forget()
 

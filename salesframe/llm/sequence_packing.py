@@ -93,7 +93,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: in
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for part in slices(batch, text_col, 8 << 20):
+            for part in slices(batch, text_col, 2 << 20):
                 held.append(encoded_pieces(part, id_col, text_col, tokenizer, size, end_id))
                 n += held[-1].num_rows
                 if n >= group_rows:

@@ -119,7 +119,7 @@ def choose_terms(examples: DataFrame, n_clean: int, n_toxic: int, lift: float, m
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 row, term, _ = term_counts(part.column("text"))
                 toxic = part.column("label").to_numpy(zero_copy_only=False)[row]
                 found = pd.DataFrame({"term": term.view(np.int64), "clean": 1 - toxic, "toxic": toxic}).groupby("term", as_index=False).sum()
@@ -155,7 +155,7 @@ def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text", 1 << 20):
                 seen[:-1] += np.bincount(known_terms(part.column("text"), terms)[1], minlength=len(terms))
                 seen[-1] += part.num_rows
         yield pa.record_batch({"term": pa.array(np.arange(len(seen)), pa.int32()), "docs": pa.array(seen)})
@@ -195,7 +195,7 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
         model, known = shared.value, {}
         for column in texts:
             out = []
-            for part in slices(pa.record_batch({"text": pa.array(column, pa.string())}), "text", 4 << 20):
+            for part in slices(pa.record_batch({"text": pa.array(column, pa.string())}), "text", 1 << 20):
                 if not len(model.terms):
                     out += [(model.bare_rate, [])] * part.num_rows
                     continue
