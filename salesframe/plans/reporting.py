@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesframe.operators import catalog, customers, orders, reports, sales, staff
+from salesframe.operators import catalog, customers, orders, reports, sales, staff, trends
 from salesframe.sources.tables import Tables
 
 
@@ -247,3 +247,16 @@ def team_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.report_history(_t(spark, data_dir))
+
+
+# over time and over baskets
+def monthly_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_sales_report(_t(spark, data_dir))
+
+
+def receivables_aging(spark: SparkSession, data_dir: str, as_of: str = "2005-06-30") -> DataFrame:
+    return trends.receivables_aging(_t(spark, data_dir), as_of)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.products_bought_together(_t(spark, data_dir))
