@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesframe.functions.ranking import positions
-from salesframe.operators import carts, changes, orders, quality, reports
+from salesframe.operators import carts, changes, orders, quality, reports, trends
 from salesframe.sources.schemas import SCHEMAS
 from salesframe.sources.sink import TableExists, write_table
 from salesframe.sources.tables import Tables
@@ -149,10 +149,26 @@ def test_hand_computed_reports(spark):
     assert summary[100] == "box, Delta" and summary[104] is None
     bands = {r.orderNumber for r in orders.orders_by_price_band(t, ["0-1000"]).collect()}
     assert bands == {100, 101, 102, 103, 104}
+    assert [r.orderNumber for r in orders.orders_by_price_band(t, ["1000-10000"]).collect()] == [100]
+    assert {r.officeCode: r.employee_count for r in reports.office_headcount(t).collect()} == {"1": 3, "2": 1, "3": 0}
     idle = [r.employeeNumber for r in reports.unproductive_reps(t).collect()]
     assert idle == [3]
 
 
+def test_sales_over_time_and_baskets(spark):
+    t = _fixture(spark)
+    january = dt.date(2005, 1, 1)
+    months = {(r.month, r.territory, r.productLine): tuple(r)[3:] for r in trends.monthly_sales_report(t).collect()}
+    assert len(months) == 12  # three months with one territory and one line each, at four levels
+    assert months[january, None, None] == months[january, "NA", "Kites"] == (1, 12, 600.0, 1000.0)
+    assert months[dt.date(2004, 6, 1), None, "Tops"] == (1, 20, 200.0, None)
+    assert sorted(map(tuple, trends.receivables_aging(t).select(
+        "customerNumber", "open_amount", "days_over_90", "oldest_open_order").collect())) == [(10, 600.0, 600.0, 100), (12, 200.0, 200.0, 102)]
+    early = trends.receivables_aging(t, "2004-01-15").select("customerNumber", "days_0_30", "days_over_90")
+    assert list(map(tuple, early.collect())) == [(10, 600.0, 0.0)]
+    assert list(map(tuple, trends.products_bought_together(t).collect())) == [("K1", "K2", 1, 2, 2, 1.0)]
+
+
 def test_change_guards(spark):
     t = _fixture(spark)
     now = dt.datetime(2005, 6, 1, 12, 0)
