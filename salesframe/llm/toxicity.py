@@ -1,11 +1,12 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Texts become TF-IDF vectors over word stems that labelled examples show to go
-with toxicity. An inverted index over the examples, with the largest weight of
-each term in each block of examples, finds the exact nearest ones by cosine and
-skips blocks that cannot hold any. Their votes, weighted by similarity, are the
-score. Terms, examples and index have fixed bounds, so the model fits each task;
-the corpus only passes through.
+Texts become TF-IDF vectors over all their words, with document frequencies from
+the whole corpus. Words that labelled examples show to go with toxicity weigh
+more, since by frequency alone any rare word would outweigh them. An inverted
+index over the examples, with a dense table for common words, finds the exact
+nearest ones by cosine. Their votes, weighted by similarity, are the score. Each
+task holds the examples, whose number is bounded, and the weight of every word
+that two documents share; these words grow with the corpus, more slowly than it.
 """
 
 from __future__ import annotations
@@ -25,20 +26,15 @@ from salesframe.llm.ranges import free_name
 
 #: Everything in ASCII but letters parts words; other bytes belong to letters here.
 GAPS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-#: Lengths in bytes of the word beginnings that count as stems, beside whole words.
-STEMS = (4, 5, 6)
+#: A neighbour this alike has the same say as the usual rate of toxic examples.
+FAINT = 0.1
 
 
 def term_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, term hash and count of every distinct word or stem of each text."""
+    """Row, hash and count of every distinct word of each text."""
     data, bounds = text_bytes(pc.utf8_lower(column.cast(pa.large_string())))
     starts, ends, words = word_spans(data, bounds, GAPS)
-    sums, row = prefix_sums(data), np.repeat(np.arange(len(column)), np.diff(words))
-    parts = [(row, span_hashes(sums, starts, ends))]
-    for n in STEMS:
-        longer = ends - starts > n
-        parts.append((row[longer], span_hashes(sums, starts[longer], starts[longer] + n)))
-    row, term = (np.concatenate(x) for x in zip(*parts))
+    row, term = np.repeat(np.arange(len(column)), np.diff(words)), span_hashes(prefix_sums(data), starts, ends)
     order = np.lexsort((term, row))
     row, term = row[order], term[order]
     new = np.ones(len(row), bool)
@@ -47,94 +43,129 @@ def term_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class BlockMaxIndex:
-    """Exact nearest neighbours by dot product among sparse rows of length one."""
+    """Exact nearest neighbours by dot product among sparse rows of length one.
+
+    Terms that more than a sixteenth of the rows have are kept as a dense table,
+    the others as postings. The best score in each block of rows shows which rows
+    can be among the nearest, and only these are worked out in full precision.
+    """
 
     def __init__(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block: int = 64):
+        rows = int(row.max()) + 1 if len(row) else 0
+        self.block = block
+        common = np.bincount(term, minlength=terms) > rows / 16
+        self.place = np.where(common, np.cumsum(common) - 1, -1).astype(np.int32)  # column of each common term
+        dense = common[term]
+        self.dense = np.zeros((-(-rows // block) * block, int(common.sum())), weight.dtype)
+        self.dense[row[dense], self.place[term[dense]]] = weight[dense]
+        row, term, weight = row[~dense], term[~dense], weight[~dense]
         order = np.lexsort((row, term))
-        self.row, self.weight, self.block = row[order], weight[order], block
-        blocks = int(row.max()) // block + 1 if len(row) else 0
-        self.most = np.zeros((terms, blocks))
-        np.maximum.at(self.most, (term, row // block), weight)
-        cell = term[order] * blocks + self.row // block
-        self.starts = np.searchsorted(cell, np.arange(terms * blocks + 1))  # postings of each term and block
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        self.row, self.weight = row[order].astype(np.int32), weight[order]
+        self.starts = np.append(0, np.cumsum(np.bincount(term, minlength=terms)))  # postings of each term
+
+    def common_parts(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
+        """What common terms add to the score of each row, for several queries at once."""
+        place = self.place[terms]
+        table = np.zeros((queries, self.dense.shape[1]), self.dense.dtype)
+        table[query[place >= 0], place[place >= 0]] = weights[place >= 0]
+        return table @ self.dense.T
+
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The k best rows with any of the terms and their scores; lower rows win ties."""
-        bounds = weights @ self.most[terms]
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or (len(scores) == k and bounds[b] < scores[-1] - 1e-9):
-                break
-            found = np.zeros(self.block)
-            for term, weight in zip(terms, weights):
-                cell = term * self.most.shape[1] + b
-                part = slice(self.starts[cell], self.starts[cell + 1])
-                found[self.row[part] % self.block] += weight * self.weight[part]
-            hits = np.flatnonzero(found)
-            rows, scores = np.append(rows, hits + b * self.block), np.append(scores, found[hits].round(12))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+        if common is None:
+            common = self.common_parts(np.zeros(len(terms), int), terms, weights, 1)[0]
+        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
+        posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        found = np.bincount(self.row[posting], self.weight[posting] * np.repeat(weights, sizes), minlength=len(self.dense))
+        rough = found + common
+        tops = rough.reshape(-1, self.block).max(axis=1)
+        least = np.partition(tops, -k)[-k] - 1e-5 if len(tops) > k else 0
+        rows = np.flatnonzero(rough > max(least, 0))
+        place = self.place[terms]
+        scores = (found[rows] + self.dense[np.ix_(rows, place[place >= 0])] @ weights[place >= 0]).round(12)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best]
 
 
 @dataclass
-class Model:
-    """Terms by hash with their IDF, the labelled examples and their index."""
+class Words:
+    """Sorted hashes of known words and the weight of each; ``rare`` is that of all others."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    weights: np.ndarray
+    rare: float
+
+    def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, number and weight of the known words of each text, whose length over all words is one."""
+        row, term, count = term_counts(column)
+        at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
+        known = self.terms[at] == term
+        weight = (1 + np.log(count)) * np.where(known, self.weights[at], self.rare)
+        weight /= np.sqrt(np.bincount(row, weight**2, minlength=len(column)))[row]
+        return row[known], at[known], weight[known]
+
+
+@dataclass
+class Model:
+    """The corpus's words, the labelled examples and their index."""
+
+    words: Words
     labels: np.ndarray
     ids: list
     index: BlockMaxIndex
     rate: float  # of toxic examples
-    bare_rate: float  # among examples without any term
+    bare_rate: float  # among examples without any word
     neighbours: int
 
-    def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[dict]]:
-        """Toxicity from 0 to 1 and the three nearest examples."""
-        weights = tf_idf(counts, self.idf[terms])
-        rows, likeness = self.index.nearest(terms, weights / np.sqrt((weights**2).sum()), self.neighbours)
-        votes = likeness**2  # beside one vote for the usual rate
-        score = (votes @ self.labels[rows] + self.rate) / (votes.sum() + 1)
+    def scores(self, column: pa.Array, together: int = 64) -> Iterator[tuple[float, list[dict]]]:
+        """Toxicity from 0 to 1 and the three nearest examples of each text."""
+        row, term, weight = self.words.vectors(column)
+        bounds = np.searchsorted(row, np.arange(len(column) + 1))
+        for first in range(0, len(column), together):
+            last = min(first + together, len(column))
+            part = slice(bounds[first], bounds[last])
+            common = self.index.common_parts(row[part] - first, term[part], weight[part], last - first)
+            for k in range(first, last):
+                own = slice(bounds[k], bounds[k + 1])
+                yield self.score(term[own], weight[own], common[k - first]) if own.start < own.stop else (self.bare_rate, [])
+
+    def score(self, terms: np.ndarray, weights: np.ndarray, common: np.ndarray) -> tuple[float, list[dict]]:
+        rows, likeness = self.index.nearest(terms, weights, self.neighbours, common)
+        votes = likeness**2
+        score = (votes @ self.labels[rows] + FAINT**2 * self.rate) / (votes.sum() + FAINT**2)
         return float(score), [{"id": str(self.ids[r]), "likeness": float(s), "toxic": int(self.labels[r])} for r, s in zip(rows[:3], likeness[:3])]
 
 
-def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    return (1 + np.log(counts)) * idf
-
-
-def known_terms(column: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Like ``term_counts``, for the given (sorted) terms alone, by their number."""
-    row, term, count = term_counts(column)
-    at = np.minimum(np.searchsorted(terms, term), len(terms) - 1)
-    own = terms[at] == term
-    return row[own], at[own], count[own]
+def weigh_words(texts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> Words:
+    """Weights of all words of ``texts`` (text, and label 0, 1 or null).
 
-
-def choose_terms(examples: DataFrame, n_clean: int, n_toxic: int, lift: float, most: int) -> np.ndarray:
-    """Hashes of the terms that toxic examples surely have ``lift`` times as often as clean ones.
-
-    "Surely" takes two standard errors off the number of toxic examples.
+    The weight is the IDF, times one more for each doubling of how often toxic
+    examples surely have the word compared with clean ones. "Surely" takes two
+    standard errors off the number of toxic examples. Words of one document that
+    is no example are not listed, as all of them weigh the same.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text", 4 << 20):
                 row, term, _ = term_counts(part.column("text"))
-                toxic = part.column("label").to_numpy(zero_copy_only=False)[row]
-                found = pd.DataFrame({"term": term.view(np.int64), "clean": 1 - toxic, "toxic": toxic}).groupby("term", as_index=False).sum()
-                yield pa.RecordBatch.from_pandas(found.astype("int64"), preserve_index=False)
+                label = part.column("label").fill_null(-1).to_numpy(zero_copy_only=False)[row]
+                terms, at = np.unique(term, return_inverse=True)
+                yield pa.record_batch({"term": terms.view(np.int64), "docs": np.bincount(at, minlength=len(terms)),
+                                       "clean": np.bincount(at[label == 0], minlength=len(terms)), "toxic": np.bincount(at[label == 1], minlength=len(terms))})
 
-    clean, toxic = F.sum("clean"), F.sum("toxic")
-    surely = (toxic - 2 * F.sqrt(toxic)) / max(n_toxic, 1) / ((clean + 1) / max(n_clean, 1))
-    found = (examples.mapInArrow(count, "term bigint, clean bigint, toxic bigint").groupBy("term")
-             .agg(surely.alias("surely")).where(F.col("surely") > lift)
-             .orderBy(F.desc("surely"), "term").limit(most).select("term").collect())
-    return np.sort(np.array([r.term for r in found], dtype=np.int64).view(np.uint64))
+    surely = (F.col("toxic") - 2 * F.sqrt("toxic")) / max(n_toxic, 1) / ((F.col("clean") + 1) / max(n_clean, 1))
+    idf = F.log((n_docs + 1) / (F.col("docs") + 1)) + 0.1
+    found = (texts.select("text", "label").mapInArrow(count, "term bigint, docs bigint, clean bigint, toxic bigint")
+             .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("docs", "clean", "toxic"))).where("docs > 1 or clean + toxic > 0")
+             .select("term", (idf * (1 + F.log2(F.greatest(surely, F.lit(1.0))))).cast("float").alias("weight")).toArrow())
+    terms = found["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Words(terms[order], found["weight"].to_numpy()[order], float(np.log((n_docs + 1) / 2) + 0.1))
 
 
 def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        most_examples: int = 20_000, most_terms: int = 2_000, lift: float = 4.0, neighbours: int = 15) -> Model:
+        most_examples: int = 20_000, neighbours: int = 15) -> Model:
     """Learn from rows of ``labels`` (id_col, label_col 0 or 1) whose texts are in ``corpus``.
 
     At most ``most_examples`` labelled rows are used, chosen by a hash of the id;
@@ -143,70 +174,53 @@ def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """
     chosen = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
               .agg(F.max(label_col).cast("int").alias("label")).orderBy(F.xxhash64("id"), "id").limit(most_examples))
-    texts = corpus.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "id")
-    counts = {r.label: r.n for r in examples.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    texts = corpus.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).join(F.broadcast(chosen), "id", "left")
+    counts = {r.label: r.n for r in texts.groupBy("label").agg(F.count("*").alias("n")).collect()}
     n_clean, n_toxic = counts.get(0, 0), counts.get(1, 0)
-    terms = choose_terms(examples, n_clean, n_toxic, lift, most_terms) if n_toxic else np.zeros(0, np.uint64)
     rate = n_toxic / max(1, n_clean + n_toxic)
-    if not len(terms):
-        return Model(terms, np.zeros(0), np.zeros(0), [], BlockMaxIndex(*np.zeros((3, 0), np.int64), 0), rate, rate, neighbours)
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(terms) + 1, np.int64)
-        for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
-                seen[:-1] += np.bincount(known_terms(part.column("text"), terms)[1], minlength=len(terms))
-                seen[-1] += part.num_rows
-        yield pa.record_batch({"term": pa.array(np.arange(len(seen)), pa.int32()), "docs": pa.array(seen)})
+    words = weigh_words(texts, sum(counts.values()), n_clean, n_toxic)
+    if not n_clean + n_toxic or not len(words.terms):
+        return Model(words, np.zeros(0), [], BlockMaxIndex(*np.zeros((3, 0), np.int64), 0), rate, rate, neighbours)
+    shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, term, count = known_terms(batch.column("text"), terms)
-            bounds = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)), pa.int32())
-            yield pa.record_batch({"id": batch.column("id"), "label": batch.column("label"),
-                                   "terms": pa.ListArray.from_arrays(bounds, pa.array(term, pa.int32())),
-                                   "counts": pa.ListArray.from_arrays(bounds, pa.array(count, pa.int32()))})
-
-    docs = np.zeros(len(terms) + 1)
-    for r in texts.select("text").mapInArrow(frequencies, "term int, docs bigint").groupBy("term").agg(F.sum("docs").alias("docs")).collect():
-        docs[r.term] = r.docs
-    idf = np.log((docs[-1] + 1) / (docs[:-1] + 1)) + 0.1
-    kind = examples.schema["id"].dataType.simpleString()
-    rows = examples.select("id", "label", "text").mapInArrow(vectors, f"id {kind}, label int, terms array<int>, counts array<int>").collect()
-    bare = [r.label for r in rows if not r.terms]
-    rows = sorted((r for r in rows if r.terms), key=lambda r: r.id)
-    weights = [tf_idf(np.array(r.counts), idf[r.terms]) for r in rows]
-    index = BlockMaxIndex(np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows]), np.concatenate([r.terms for r in rows]),
-                          np.concatenate([w / np.sqrt((w**2).sum()) for w in weights]), len(terms))
-    return Model(terms, idf, np.array([r.label for r in rows]), [r.id for r in rows], index, rate, (sum(bare) + rate) / (len(bare) + 1), neighbours)
+            for part in slices(batch, "text", 4 << 20):
+                row, term, weight = shared.value.vectors(part.column("text"))
+                bounds = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)), pa.int32())
+                yield pa.record_batch({"id": part.column("id"), "label": part.column("label"),
+                                       "terms": pa.ListArray.from_arrays(bounds, pa.array(term, pa.int32())),
+                                       "weights": pa.ListArray.from_arrays(bounds, pa.array(weight, pa.float32()))})
+
+    kind = texts.schema["id"].dataType.simpleString()
+    rows = (texts.where("label is not null").select("id", "label", "text")
+            .mapInArrow(vectors, f"id {kind}, label int, terms array<int>, weights array<float>").toArrow().sort_by("id"))
+    sizes = pc.list_value_length(rows["terms"]).to_numpy()
+    bare = rows["label"].to_numpy()[sizes == 0]
+    rows = rows.filter(pa.array(sizes > 0))
+    index = BlockMaxIndex(np.repeat(np.arange(len(rows)), sizes[sizes > 0]), pc.list_flatten(rows["terms"]).to_numpy(),
+                          pc.list_flatten(rows["weights"]).to_numpy(), len(words.terms))
+    return Model(words, rows["label"].to_numpy(), rows["id"].to_pylist(), index, rate, float((bare.sum() + rate) / (len(bare) + 1)), neighbours)
 
 
 def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Add score (0 to 1) and evidence (nearest examples: id, likeness, toxic) to every row.
 
     Columns of these names are replaced. Null counts as an empty text; a text
-    without any known term gets the share of toxic examples among such texts.
+    without any known word gets the share of toxic examples among those without words.
     """
     docs = docs.drop("score", "evidence")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rate(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model, known = shared.value, {}
+        model = shared.value
         for column in texts:
             out = []
             for part in slices(pa.record_batch({"text": pa.array(column, pa.string())}), "text", 1 << 20):
-                if not len(model.terms):
+                if not len(model.labels):
                     out += [(model.bare_rate, [])] * part.num_rows
-                    continue
-                row, term, count = known_terms(part.column("text"), model.terms)
-                for own in map(slice, *(np.searchsorted(row, np.arange(part.num_rows) + k) for k in (0, 1))):
-                    key = term[own].tobytes() + count[own].tobytes()
-                    if key not in known:
-                        if len(known) > 50_000:
-                            known.clear()
-                        known[key] = model.score(term[own], count[own]) if key else (model.bare_rate, [])
-                    out.append(known[key])
+                else:
+                    out += model.scores(part.column("text"))
             yield pd.DataFrame({"score": [s for s, _ in out], "evidence": [near for _, near in out]})
 
     rated = F.pandas_udf(rate, "score double, evidence array<struct<id: string, likeness: double, toxic: int>>")

@@ -178,6 +178,18 @@ def test_toxicity_and_quality_on_held_out_labels(spark, sf001):
     assert np.mean([bool(y) == kept for y, kept in good]) > 0.97
 
 
+def test_one_word_does_not_make_a_long_text_toxic(spark):
+    # Made up for the test: 40 short toxic texts with one telling word, 160 clean ones, and a long clean text with that word.
+    rng = np.random.default_rng(3)
+    plain = [" ".join("".join(rng.choice(list("abcdefgh"), 3)) for _ in range(n)) for n in [12] * 200 + [3000]]
+    texts = [f"{text} scum" if k < 40 or k == 200 else text for k, text in enumerate(plain)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    model = toxicity.fit(docs, docs.where("doc_id < 200").selectExpr("doc_id", "int(doc_id < 40) toxic"))
+    assert len(model.labels) == 200  # clean examples count too
+    scores = {r.doc_id: r.score for r in toxicity.score(docs, model).collect()}
+    assert scores[200] < jobs.TOXIC_FROM <= min(scores[k] for k in range(40))
+
+
 def test_nearest_examples_are_exact():
     rng = np.random.default_rng(5)
     dense = rng.random((500, 30)) * (rng.random((500, 30)) < 0.1)
