@@ -24,10 +24,18 @@ def let(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), then), 1)
 
 
+def split_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x09-\x0D\x20]+"), "")
+
+
+def word_hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
 def anchors(text: Column) -> Column:
     """Hashes of a text's closed syncmers in order; of its single words if it has under 4 * K.
 
-    Blank and null texts have no anchors.
+    The field ``runs`` tells whether they are syncmers. Blank and null texts have no anchors.
     """
     def choose(words: Column, inner: Column) -> Column:
         last = F.size(words) - K + 1
@@ -38,22 +46,30 @@ def anchors(text: Column) -> Column:
     def found(words: Column) -> Column:
         last = F.size(words) - S + 1
         inner = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(-1, S - 1))))
-        return let(let(inner, lambda x: choose(words, x)), lambda x: F.when((F.size(words) >= 4 * K) & (F.size(x) > 0), x).otherwise(F.transform(words, lambda w: F.xxhash64(w))))
+        return let(let(inner, lambda x: choose(words, x)), lambda x: let((F.size(words) >= 4 * K) & (F.size(x) > 0), lambda runs: F.struct(
+            runs.alias("runs"), F.when(runs, x).otherwise(word_hashes(words)).alias("hashes"))))
 
-    return let(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x09-\x0D\x20]+"), ""), found)
+    return let(split_words(text), found)
 
 
 def fingerprint(found: Column) -> Column:
     """Anchors as text: eight hexadecimal digits each, in order."""
-    return F.array_join(F.transform(found, lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
+    return F.array_join(F.transform(found["hashes"], lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Share of all distinct anchors that both have; 1 if neither has any."""
+def shared(a: Column, b: Column) -> Column:
+    """Share of all distinct hashes that both have; 1 if neither has any."""
     every = F.size(F.array_union(a, b))
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
+def likeness(text: str, found: str, other_text: str, other_found: str) -> Column:
+    """How alike the anchors of two texts are; if only one has syncmers, how alike their words are."""
+    a, b = F.col(found), F.col(other_found)
+    by_words = shared(*(word_hashes(split_words(F.col(t))) for t in (text, other_text)))
+    return F.when(a["runs"] == b["runs"], shared(a["hashes"], b["hashes"])).otherwise(by_words)
+
+
 def with_next(docs: DataFrame, chars: int) -> DataFrame:
     """Add anchors, next_text and next_anchors; next is the next lower id, after the last the first.
 
@@ -80,8 +96,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     highest. The last floor(n/3) of a text's n characters give way to as many
     from the start of the next text, or all it has. Returns id_col, n_chars,
     edited_text, fingerprint, edited_fingerprint, and the likeness (0 to 1) of
-    the fingerprint to that of the edited text (near_edited) and of the next
-    document (near_next). Null texts are empty. A table of one row is its own next.
+    the text to the edited text (near_edited) and to the next document
+    (near_next), by their anchors or, if only one is long, by their words. Null texts are empty. A table of one row is its own next.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = with_next(docs.select(F.col(id_col).alias("id"), text.alias("text")), chars)
@@ -91,5 +107,5 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (rows.withColumn("edited_text", edited).withColumn("edited_anchors", anchors(F.col("edited_text")))
             .select(F.col("id").alias(id_col), n.cast("bigint").alias("n_chars"), "edited_text",
                     fingerprint(F.col("anchors")).alias("fingerprint"), fingerprint(F.col("edited_anchors")).alias("edited_fingerprint"),
-                    likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-                    likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next")))
+                    likeness("text", "anchors", "edited_text", "edited_anchors").alias("near_edited"),
+                    likeness("text", "anchors", "next_text", "next_anchors").alias("near_next")))

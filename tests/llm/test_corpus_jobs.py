@@ -132,6 +132,15 @@ def test_fingerprints_and_next_document(docs):
     assert got[7].near_next > 0.9  # it only adds a word to the next document
 
 
+def test_short_and_long_texts_are_compared_by_words(spark):
+    words = [f"w{k}" for k in range(40)]
+    pair = spark.createDataFrame([(1, " ".join(words[:39])), (2, " ".join(words))], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(pair).collect()}
+    assert got[1].near_next == got[2].near_next == 39 / 40
+    longer = spark.createDataFrame([(1, "x" * 200), (2, " ".join(words))], "doc_id bigint, text string")
+    assert {r.doc_id: r for r in fingerprints.compare_with_edits(longer).collect()}[2].near_edited > 0.6
+
+
 def test_sentencepiece_ids_equal_the_library(docs):
     import sentencepiece
 
