@@ -25,7 +25,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """base**0 … base**(n-1) modulo 2**64, kept between calls."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        factors = np.full(1 << max(22, n.bit_length()), base, dtype=np.uint64)
+        factors = np.full(1 << max(16, n.bit_length()), base, dtype=np.uint64)
         factors[0] = 1
         have = _powers[base] = np.cumprod(factors, dtype=np.uint64)
     return have[:n]

@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.llm import (exact_dedup, fingerprints, ngram_join, sentencepiece_codec, sequence_packing, site_quality, substring_dedup,
-                            token_shards, toxicity, warc_archive)
+from salesframe.llm import (embedding_links, exact_dedup, fingerprints, ngram_join, ranked_search, sentencepiece_codec, sequence_packing, site_quality,
+                            substring_dedup, token_shards, toxicity, warc_archive)
 from salesframe.llm.encoders import tokenizer_path
 from salesframe.session import checkpoint_dir
 
@@ -104,3 +104,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     found = site_quality.with_sites(site_quality.classify(docs, classifier), ["source", "lang"])
     return found.select("doc_id", "source", "lang", held_out().alias("held_out"), "evidence", "site_quality", "quality",
                         (F.col("quality") >= 0.5).alias("kept"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its links to near ones; the least id of each group is kept."""
+    found = embedding_links.near_links(table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", F.col("links").alias("n_links"), "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most, by its words."""
+    return ranked_search.search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
