@@ -98,6 +98,13 @@ def ascii_integer(c: str | Column) -> Column:
     return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("bigint"))
 
 
+def stated_quantity(c: str | Column) -> Column:
+    """Units that an order line is set to: an ASCII integer, or 1 for any other
+    text. A number that an int can't hold is null."""
+    v = col(c)
+    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("int")).otherwise(F.lit(1))
+
+
 def is_natural(c: str | Column) -> Column:
     """Whether a text is an ASCII integer of at least 0, however long."""
     return col(c).rlike(r"^(\+?[0-9]+|-0+)$")

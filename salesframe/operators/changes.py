@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesframe.functions.exprs import (
-    ORDER_STATUSES, ascii_decimal, ascii_integer, fold_key, is_manager, is_rep, utc_date,
+    ORDER_STATUSES, ascii_decimal, ascii_integer, fold_key, is_manager, is_rep, stated_quantity,
+    utc_date,
 )
 from salesframe.functions.forms import error_array, posts_of, target_number, with_fields
 from salesframe.functions.ranking import positions
@@ -184,30 +185,6 @@ def insert_customers(t: Tables) -> Change:
                    "locations": t.locations.unionByName(new_locs)})
 
 
-def update_customer_profiles(t: Tables) -> Change:
-    """Apply valid profile edits of existing customers: contact names, phone,
-    address line and a location resolved from city and country alone."""
-    req = quality.customer_requests(t, ["customer_profile"])
-    req = _exists(req, t.customers, F.col("customerNumber"), "customerNumber")
-    valid = (F.size(error_array(quality.customer_rules(F.lit(True)))) == 0) & F.col("_exists")
-    req = req.withColumn("_valid", valid)
-    # A new phone claimed by two customers in one batch goes to the first.
-    req = _first_per_key(req, [F.col("f_phone")], F.col("_valid"), "_phone_first")
-    req = req.withColumn("_ok", F.col("_valid") & F.col("_phone_first"))
-    req = req.withColumn("_want", F.col("_ok"))
-    req, new_locs = _resolve(t, req, t.locations)
-    last = _last_per_key(req.filter("_ok"), "customerNumber").select(
-        "customerNumber", F.col("f_contactFirstName").alias("contactFirstName"),
-        F.col("f_contactLastName").alias("contactLastName"), F.col("f_phone").alias("phone"),
-        F.col("f_addressLine1").alias("addressLine1"), "locationID")
-    cols = ["contactFirstName", "contactLastName", "phone", "addressLine1", "locationID"]
-    out = _outcome(req, F.col("_ok"), F.when(F.col("_exists"), F.col("customerNumber"))
-                   .alias("customerNumber"), F.when(F.col("_ok"), F.col("locationID"))
-                   .alias("locationID"))
-    return Change(out, {"customers": _patch(t.customers, last, "customerNumber", cols),
-                        "locations": t.locations.unionByName(new_locs)})
-
-
 def erase_customers(t: Tables) -> Change:
     """Erase customers who owe nothing (balance rounded to cents ≤ 0), with
     every stored copy of their order lines, their orders and payments."""
@@ -564,9 +541,7 @@ def update_line_quantities(t: Tables) -> Change:
     """Change quantities of lines of 'In Process' orders (unparsable means 1;
     only positive quantities apply), on every stored copy of the line."""
     req = with_fields(_line_requests(t, "line_quantity"), ["quantity"])
-    qty = F.coalesce(ascii_integer(F.col("f_quantity")), F.lit(1))
-    qty = F.when(qty.between(-2147483648, 2147483647), qty.cast("int"))
-    req = req.withColumn("_qty", qty)
+    req = req.withColumn("_qty", stated_quantity("f_quantity"))
     ok = F.col("_ln").isNotNull() & (F.col("_status") == "In Process") & (F.col("_qty") > 0)
     req = req.withColumn("_ok", F.coalesce(ok, F.lit(False)))
     last = _last_per_key(req.filter("_ok").withColumn("orderDetailsNumber", F.col("_line")),
@@ -649,55 +624,6 @@ def insert_payments(t: Tables) -> Change:
                   {"payments": t.payments.unionByName(_typed(rows, "payments"))})
 
 
-def _payment_edits(t: Tables, with_amount: bool) -> Change:
-    req = with_fields(_requests(t, "payment_edit"), ["oldCheckNumber", "checkNumber", "amount"])
-    req = req.withColumn("_cust", target_number())
-    pays = t.payments.select(F.col("customerNumber").alias("_pc"),
-                             F.col("checkNumber").alias("_old"), F.lit(True).alias("_found"))
-    req = req.join(pays, (F.col("_cust") == F.col("_pc"))
-                   & (F.col("f_oldCheckNumber") == F.col("_old")), "left")
-    others = t.payments.select(fold_key("checkNumber").alias("_ck"),
-                               F.col("checkNumber").alias("_holder")).dropDuplicates(["_ck"])
-    req = req.join(others, fold_key(F.col("f_checkNumber")) == F.col("_ck"), "left")
-    changes = F.col("f_checkNumber") != F.col("f_oldCheckNumber")
-    clash = changes & F.col("_ck").isNotNull() & (fold_key("_holder") != fold_key("_old"))
-    ok = F.coalesce(F.col("_found"), F.lit(False)) & (F.col("f_checkNumber") != "") & ~F.coalesce(
-        clash, F.lit(False))
-    amount = _amount_cents(F.col("f_amount"))
-    if with_amount:
-        ok = ok & amount.isNotNull()
-    # A new number claimed twice in one batch goes to the first request.
-    req = _first_per_key(req, [fold_key(F.col("f_checkNumber"))], ok & changes, "_first")
-    req = req.withColumn("_ok", ok & (~changes | F.col("_first")))
-    last = _last_per_key(req.filter("_ok").withColumn("checkNumber", F.col("_old")),
-                         "checkNumber")
-    cols = ["checkNumber"] + (["amount"] if with_amount else [])
-    upd = last.select(F.col("checkNumber").alias("_key"), F.col("f_checkNumber").alias("_newck"),
-                      amount.alias("_newamt"))
-    pay = t.payments.join(upd, t.payments["checkNumber"] == upd["_key"], "left")
-    sel = []
-    for f in SCHEMAS["payments"].fields:
-        if f.name == "checkNumber":
-            sel.append(F.coalesce("_newck", "checkNumber").alias("checkNumber"))
-        elif f.name == "amount" and "amount" in cols:
-            sel.append(F.when(F.col("_key").isNotNull(), F.col("_newamt"))
-                       .otherwise(F.col("amount")).cast(f.dataType).alias("amount"))
-        else:
-            sel.append(F.col(f.name))
-    return Change(_outcome(req, F.col("_ok")), {"payments": pay.select(*sel)})
-
-
-def update_payments(t: Tables) -> Change:
-    """Change a payment's check number and amount, matched on customer and old
-    check number (zero and negative amounts pass)."""
-    return _payment_edits(t, with_amount=True)
-
-
-def rekey_payments(t: Tables) -> Change:
-    """Change only a payment's check number."""
-    return _payment_edits(t, with_amount=False)
-
-
 def delete_payments(t: Tables) -> Change:
     """Delete payments by customer and exact check number."""
     req = with_fields(_requests(t, "payment_delete"), ["checkNumber"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesframe.operators import changes
+from salesframe.operators import changes, posting_order
 from salesframe.session import reliable_checkpoint
 from salesframe.sources.sink import fresh_output_dir, write_tables
 from salesframe.sources.tables import Tables
@@ -30,9 +30,9 @@ STEPS = [
     ("report_note", changes.append_employee_reports),
     ("rep_offboard", changes.offboard_reps),
     ("customer_signup", changes.insert_customers),
-    ("customer_profile", changes.update_customer_profiles),
+    ("customer_profile", posting_order.edit_profiles),
     ("payment_create", changes.insert_payments),
-    ("payment_edit", changes.update_payments),
+    ("payment_edit", posting_order.edit_payments),
     ("payment_delete", changes.delete_payments),
     ("order_status", changes.update_order_status),
     ("order_comment", changes.update_order_comments),

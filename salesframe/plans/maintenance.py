@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesframe.operators import changes
+from salesframe.operators import changes, posting_order
 from salesframe.session import reliable_checkpoint
 from salesframe.sources.sink import fresh_output_dir, write_tables
 from salesframe.sources.tables import Tables
@@ -37,7 +37,7 @@ def _job(change: Callable[[Tables], changes.Change], name: str):
 
 resolve_locations = _job(changes.resolve_locations, "resolve_locations")
 insert_customers = _job(changes.insert_customers, "insert_customers")
-update_customer_profiles = _job(changes.update_customer_profiles, "update_customer_profiles")
+update_customer_profiles = _job(posting_order.edit_profiles, "update_customer_profiles")
 erase_customers = _job(changes.erase_customers, "erase_customers")
 insert_products = _job(changes.insert_products, "insert_products")
 update_products = _job(changes.update_products, "update_products")
@@ -57,8 +57,8 @@ update_line_quantities = _job(changes.update_line_quantities, "update_line_quant
 delete_order_lines = _job(changes.delete_order_lines, "delete_order_lines")
 purge_cancelled_orders = _job(changes.purge_cancelled_orders, "purge_cancelled_orders")
 insert_payments = _job(changes.insert_payments, "insert_payments")
-update_payments = _job(changes.update_payments, "update_payments")
-rekey_payments = _job(changes.rekey_payments, "rekey_payments")
+update_payments = _job(posting_order.edit_payments, "update_payments")
+rekey_payments = _job(lambda t: posting_order.edit_payments(t, amounts=False), "rekey_payments")
 delete_payments = _job(changes.delete_payments, "delete_payments")
 cascade_delete = _job(changes.cascade_delete, "cascade_delete")
 

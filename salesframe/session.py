@@ -8,6 +8,8 @@ exists for command-line use and tests; it switches on adaptive execution
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,3 +65,19 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def without_inferred_filters(spark: SparkSession) -> Iterator[None]:
+    """Plan without deriving filters from column definitions.
+
+    That step takes time that explodes with the size of the expressions, and
+    brings nothing where these are rules and not keys.
+    """
+    name = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

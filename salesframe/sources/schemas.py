@@ -65,6 +65,9 @@ SCHEMAS: dict[str, StructType] = {
         ("fields", ArrayType(_struct(("name", S), ("value", S))))),
 }
 
+# One week of posts, shaped like the others.
+SCHEMAS["desk_posts"] = SCHEMAS["form_posts"]
+
 # Parents before children: the order in which a full reload writes tables.
 LOAD_ORDER = [
     "offices", "productlines", "employees", "locations", "customers", "products",
