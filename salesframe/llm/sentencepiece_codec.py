@@ -139,7 +139,7 @@ def with_column(df: DataFrame, source: str, target: str, kind: T.DataType, work:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source, 4 << 20) if work == "encode" else [batch]:
+            for part in slices(batch, source, 1 << 20) if work == "encode" else [batch]:
                 yield part.append_column(target, getattr(codec(path), work)(part.column(source)))
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(target, kind)]))
