@@ -134,12 +134,23 @@ def codec(path: str) -> Codec:
                  merges=all(x == int(x) for x in scores.values()))
 
 
+def id_slices(batch: pa.RecordBatch, column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``most`` ids together, one row at least."""
+    ends = np.cumsum(batch.column(column).value_lengths().fill_null(0).to_numpy())
+    at = 0
+    while at < batch.num_rows:
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def with_column(df: DataFrame, source: str, target: str, kind: T.DataType, work: str, path: str) -> DataFrame:
     df = df.drop(target) if source.lower() != target.lower() else df
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, source, 1 << 20) if work == "encode" else [batch]:
+            # ids are decoded a few rows at a time too, as their bytes are put together with numbers of 8 bytes each
+            for part in slices(batch, source, 1 << 20) if work == "encode" else id_slices(batch, source, 1 << 18):
                 yield part.append_column(target, getattr(codec(path), work)(part.column(source)))
 
     return df.mapInArrow(run, T.StructType([*df.schema.fields, T.StructField(target, kind)]))

@@ -161,7 +161,10 @@ def weigh_words(texts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> Wo
              .select("term", (idf * (1 + F.log2(F.greatest(surely, F.lit(1.0))))).cast("float").alias("weight")).toArrow())
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    return Words(terms[order], found["weight"].to_numpy()[order], float(np.log((n_docs + 1) / 2) + 0.1))
+    words = Words(terms[order], found["weight"].to_numpy()[order], float(np.log((n_docs + 1) / 2) + 0.1))
+    del found, terms, order
+    pa.default_memory_pool().release_unused()
+    return words
 
 
 def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -195,6 +198,7 @@ def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     kind = texts.schema["id"].dataType.simpleString()
     rows = (texts.where("label is not null").select("id", "label", "text")
             .mapInArrow(vectors, f"id {kind}, label int, terms array<int>, weights array<float>").toArrow().sort_by("id"))
+    shared.destroy()  # the model, which has the words too, is sent out by itself
     sizes = pc.list_value_length(rows["terms"]).to_numpy()
     bare = rows["label"].to_numpy()[sizes == 0]
     rows = rows.filter(pa.array(sizes > 0))
