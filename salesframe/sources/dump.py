@@ -5,8 +5,8 @@ statements are independent, so tasks split the text between them. A tuple is
 read field by field from its opening bracket. Strings resolve backslash escapes
 and doubled quotes; ``NULL`` becomes null. A tuple that cannot be read, or whose
 field count does not fit the columns, is reported with ``parse_ok`` false, and
-reading goes on at the next one. Tuples are numbered from 1 in file order with
-the distributed ranking.
+reading goes on at the next one. Tuples are numbered from 1 through all
+files of a dump, in the order of their names, with the distributed ranking.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def read_tuples(statement: str, at: int) -> Iterator[list[str | None] | None]:
 def parse_dump(lines: DataFrame) -> DataFrame:
     """``lines`` has ``file``, ``line_no`` and ``value`` (one statement each).
 
-    Returns table_name, tuple_no (from 1 within each file), parse_ok and values.
+    Returns table_name, tuple_no (from 1 through all files), parse_ok and values.
     """
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -70,7 +70,7 @@ def parse_dump(lines: DataFrame) -> DataFrame:
 
     parsed = lines.select("file", "line_no", "value").mapInPandas(
         parse, "file string, line_no bigint, pos int, table_name string, parse_ok boolean, values array<string>")
-    numbered = positions(parsed, [F.col("line_no").asc(), F.col("pos").asc()], group=["file"], name="tuple_no")
+    numbered = positions(parsed, ["file", "line_no", "pos"], name="tuple_no")
     return numbered.select("table_name", F.col("tuple_no").cast("long"), "parse_ok", "values")
 
 

@@ -1,99 +1,163 @@
 """Keeping every shopper's cart current as cart events stream in.
 
-Events arrive out of order (hours or days late) and sometimes twice, yet the
-cart is a fold in (event_ts, event_id) order. Each micro-batch therefore:
-
-1. appends its events to an event store inside the job's folder, partitioned
-   by (batch, customer bucket); a replayed batch overwrites its own folder, so
-   nothing is applied twice;
-2. recomputes the carts of the customer buckets the batch touched from their
-   whole stored history (partition pruning reads only those buckets), with
-   the same keyed-aggregate fold as the batch job;
-3. replaces just those buckets of the carts table (dynamic partition overwrite).
-
-The source offsets live in the streaming checkpoint and every step is
-idempotent per batch id, so stopping and restarting at any point yields the
-same carts as one uninterrupted run. The per-batch work grows with the
-touched buckets, not with the whole history.
+Events arrive out of order, hours or days late, and sometimes twice, yet a cart
+is what they give in (event_ts, event_id) order. The stream keeps, for each
+customer, just the events that can still matter, in Spark's keyed state:
+
+* the last clear of the cart and the last remove of each product; whatever
+  happened before these is dropped, and ignored if it arrives later;
+* the last quantity set, and the newest add before it, which tells whether the
+  product was in the cart when the quantity was set;
+* the adds after that, with their ids, so that a repeated one counts once.
+
+A micro-batch thus reads its own events and the state of their customers. It
+appends these customers' carts to the carts table, each with a version that
+counts up; the highest is current. Source offsets, state and the table's
+commit log let a stopped job go on without losing or repeating an event.
 """
 
 from __future__ import annotations
 
+import json
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from salesframe.operators.carts import cart_lines
+from salesframe.operators.carts import MOST_UNITS, parse_quantity
+from salesframe.operators.catalog import selling_price
 from salesframe.sources.schemas import SCHEMAS
 from salesframe.sources.sink import fresh_output_dir
 from salesframe.sources.tables import read_table, table_path
 
-DEFAULT_BUCKETS = 64
+LINES = "customerNumber bigint, version bigint, productCode string, quantity bigint"
+CARTS = "customerNumber bigint, version bigint, productCode string, quantity bigint, productName string, price double"
+#: Stands for a missing event time or id, which sorts first.
+EARLIEST = -(2**63)
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("customerNumber"), F.lit(buckets)).cast("int")
+class CartLine:
+    """What is kept of one product's events in one cart; moments are (time, event id)."""
+
+    def __init__(self, removed=None, last_set=None, units=0, add_before=None, adds=()):
+        self.removed = removed and tuple(removed)
+        self.last_set, self.units = last_set and tuple(last_set), units
+        self.add_before = add_before and tuple(add_before)
+        self.adds = {(at, event): units for at, event, units in adds}
+
+    def stored(self) -> list:
+        return [self.removed, self.last_set, self.units, self.add_before, [[*at, units] for at, units in self.adds.items()]]
+
+    def forget(self, until: tuple) -> None:
+        """Drop what happened up to a remove or clear."""
+        self.adds = {at: units for at, units in self.adds.items() if at > until}
+        if self.add_before and self.add_before <= until:
+            self.add_before = None
+        if self.last_set and self.last_set <= until:
+            self.last_set = None
+
+    def apply(self, op: str, at: tuple, units: int) -> None:
+        if self.removed and at <= self.removed:
+            return
+        if op == "remove":
+            self.removed = at
+            self.forget(at)
+        elif op == "add" and self.last_set and at < self.last_set:
+            self.add_before = max(self.add_before or at, at)
+        elif op == "add":
+            self.adds[at] = units
+        elif op == "set" and (not self.last_set or at > self.last_set):
+            self.add_before = max((a for a in self.adds if a < at), default=self.add_before)
+            self.adds = {a: n for a, n in self.adds.items() if a > at}
+            self.last_set, self.units = at, units
+
+    def quantity(self) -> int:
+        """Units in the cart; 0 if the product isn't in it. A quantity set before any add is ignored."""
+        in_cart = self.last_set and self.add_before
+        return min((max(1, self.units) if in_cart else 0) + sum(self.adds.values()), MOST_UNITS)
+
+
+def update_cart(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply one customer's new events to the kept ones; yield the cart, or one row without a product if it is empty."""
+    version, kept = state.get if state.exists else (0, '[null, {}]')
+    cleared, lines = json.loads(kept)
+    cleared, lines = cleared and tuple(cleared), {code: CartLine(*line) for code, line in lines.items()}
+    for batch in batches:
+        for when, event, op, code, units in zip(batch["at"], batch["event"], batch["op"], batch["productCode"], batch["units"]):
+            at = (int(when), int(event))
+            if cleared and at <= cleared:
+                continue
+            if op == "clear":
+                cleared = at
+                for line in lines.values():
+                    line.forget(at)
+                lines = {c: x for c, x in lines.items() if x.adds or x.last_set or (x.removed and x.removed > at)}
+            else:
+                lines.setdefault(code, CartLine()).apply(op, at, int(units))
+    state.update((version + 1, json.dumps([cleared, {code: line.stored() for code, line in lines.items()}])))
+    cart = {code: n for code, line in lines.items() if (n := line.quantity())} or {None: 0}
+    yield pd.DataFrame({"customerNumber": key[0], "version": version + 1, "productCode": pd.Series(list(cart), dtype=object),
+                        "quantity": list(cart.values())})
+
+
+def follow_carts(events: DataFrame, products: DataFrame) -> DataFrame:
+    """The carts that each micro-batch of ``events`` changes.
+
+    Adds of unknown products, of no units or of more than the stock are left
+    out, as are events without a customer and, but for clears, without a product.
+    """
+    known = products.select("productCode", "quantityInStock")
+    units = parse_quantity("quantity")
+    counts = (F.when(F.col("op") == "add", (units > 0) & (units <= F.col("quantityInStock")))
+              .otherwise(F.col("op").isin("set", "remove", "clear")))
+    usable = F.col("customerNumber").isNotNull() & ((F.col("op") == "clear") | F.col("productCode").isNotNull())
+    kept = (events.where(usable).join(known, "productCode", "left").where(counts)
+            .select("customerNumber", "op", "productCode", units.cast("string").alias("units"),
+                    F.coalesce(F.unix_micros("event_ts"), F.lit(EARLIEST)).alias("at"),
+                    F.coalesce("event_id", F.lit(EARLIEST)).alias("event")))
+    lines = kept.groupBy("customerNumber").applyInPandasWithState(
+        update_cart, LINES, "version bigint, kept string", "append", GroupStateTimeout.NoTimeout)
+    # The rows of this operator must pass a projection before they are shuffled.
+    lines = lines.withColumn("quantity", F.nullif("quantity", F.lit(0)))
+    named = products.select("productCode", "productName", selling_price().alias("price"))
+    return lines.join(named, "productCode", "left").select("customerNumber", "version", "productCode", "quantity", "productName", "price")
 
 
 def start_cart_stream(spark: SparkSession, events_path: str, products: DataFrame, out_dir: str,
-                      buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
-                      max_files_per_trigger: int | None = None):
-    """Start the streaming job; returns the ``StreamingQuery``."""
-    store = os.path.join(out_dir, "events")
-    carts_path = os.path.join(out_dir, "carts")
+                      available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Start the job, or go on where it stopped in ``out_dir``; returns the ``StreamingQuery``."""
     reader = spark.readStream.schema(SCHEMAS["cart_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if events_path.endswith(".parquet"):
         # A single stored file: a one-file glob lets the file source list it.
         events_path = events_path[:-1] + "[t]"
-    stream = reader.parquet(events_path)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("bucket", _bucket(buckets))
-        (tagged.write.mode("overwrite").partitionBy("bucket")
-         .parquet(os.path.join(store, f"batch={batch_id}")))
-        touched = [r[0] for r in tagged.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = StructType(SCHEMAS["cart_events"].fields + [
-            StructField("batch", LongType()), StructField("bucket", IntegerType())])
-        history = (batch.sparkSession.read.schema(stored).parquet(store)
-                   .filter(F.col("bucket").isin(touched)))
-        fresh = cart_lines(history.drop("batch", "bucket"), products) \
-            .withColumn("bucket", _bucket(buckets))
-        # An emptied bucket still needs its partition replaced: write a marker
-        # row that readers drop.
-        markers = batch.sparkSession.createDataFrame(
-            [(b,) for b in touched], "bucket int").select(
-            F.lit(None).cast("long").alias("customerNumber"),
-            F.lit(None).cast("string").alias("productCode"),
-            F.lit(None).cast("string").alias("productName"),
-            F.lit(None).cast("double").alias("price"),
-            F.lit(None).cast("long").alias("quantity"), "bucket")
-        (fresh.unionByName(markers).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-         .parquet(carts_path))
-
-    writer = (stream.writeStream.foreachBatch(apply_batch)
-              .option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    writer = (follow_carts(reader.parquet(events_path), products).writeStream.format("parquet").outputMode("append")
+              .option("path", os.path.join(out_dir, "carts")).option("checkpointLocation", os.path.join(out_dir, "checkpoint")))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_carts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The carts table the streaming job maintains."""
-    return (spark.read.parquet(os.path.join(out_dir, "carts"))
-            .filter(F.col("customerNumber").isNotNull()).drop("bucket"))
+    """The current carts: of each customer, the lines of the highest version."""
+    lines = spark.read.schema(CARTS).parquet(os.path.join(out_dir, "carts"))
+    newest = lines.groupBy("customerNumber").agg(F.max("version").alias("version"))
+    return (lines.join(newest, ["customerNumber", "version"]).where(F.col("productCode").isNotNull())
+            .select("customerNumber", "productCode", "productName", "price", "quantity"))
+
+
+def compare_carts(carts: DataFrame, others: DataFrame) -> DataFrame:
+    """Every line of either, with the values of ``carts`` and whether both have it with equal ones (``same``)."""
+    key, values = ["customerNumber", "productCode"], ["productName", "price", "quantity"]
+    a = carts.select(*key, F.struct(*values).alias("a"))
+    b = others.select(*key, F.struct(*values).alias("b"))
+    return a.join(b, key, "full").select(*key, "a.*", (F.col("a").isNotNull() & F.col("a").eqNullSafe(F.col("b"))).alias("same"))
 
 
-def cart_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def cart_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the cart stream over the stored events until caught up; return the carts."""
     out = out_dir or fresh_output_dir(spark, "cart_stream")
-    products = read_table(spark, data_dir, "products")
-    query = start_cart_stream(spark, table_path(data_dir, "cart_events"), products, out, buckets)
-    query.awaitTermination()
+    start_cart_stream(spark, table_path(data_dir, "cart_events"), read_table(spark, data_dir, "products"), out).awaitTermination()
     return read_carts(spark, out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from salesframe.functions.exprs import is_natural, is_positive
 from salesframe.functions.forms import target_number
 from salesframe.operators.carts import cart_lines
-from salesframe.plans import reporting
+from salesframe.plans import office_stats, reporting
 from salesframe.sources.dump import parse_dump, read_dump
 from salesframe.sources.sink import write_table
 
@@ -52,3 +52,17 @@ def test_dump_over_lines_with_odd_strings(spark, tmp_path):
     assert [r.tuple_no for r in rows] == [1, 2, 3, 4, 5, 6]
     assert [r["values"] for r in rows] == [["1", "a\\nb\n\0'c'),(;"], ["2", long], None, [None, ""], ["5"], None]
     assert [r.parse_ok for r in rows] == [True, True, False, True, True, False]
+
+
+def test_office_report_writes_scorecard_and_pages(spark, sf0001, tmp_path):
+    rows = office_stats.office_stats_report(spark, sf0001, str(tmp_path)).count()
+    pages = spark.read.parquet(str(tmp_path / "page_count")).first()
+    assert (pages.row_count, pages.page_count) == (rows, -(-rows // 10))
+    assert spark.read.parquet(str(tmp_path / "scorecard")).count() == 40
+
+
+def test_tuples_are_numbered_through_all_files(spark, tmp_path):
+    for name, values in (("a.sql", "(1),(2)"), ("b.sql", "(3)")):
+        (tmp_path / name).write_text(f"INSERT INTO payments (customerNumber) VALUES {values};\n")
+    rows = parse_dump(read_dump(spark, str(tmp_path))).orderBy("tuple_no").collect()
+    assert [(r.tuple_no, r["values"]) for r in rows] == [(1, ["1"]), (2, ["2"]), (3, ["3"])]
