@@ -1,9 +1,10 @@
 """Document fingerprints made of closed syncmers of words.
 
-A run of ``K`` words is an anchor if, of its inner runs of ``S`` words, one with
-the least hash stands first or last. Whether it is depends on these words alone,
-so texts that share a passage share its anchors, in the same order. All of it is
-built-in Spark functions.
+A run of ``K`` words is an anchor if the word with the least hash stands first or
+last in it. Whether it is depends on these words alone, so texts that share a
+passage share its anchors, in the same order. A text counts as having blank words
+before and after it; so texts of any length, one word too, have anchors of the
+same kind. All of it is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 
 from salesframe.llm.ranges import with_blocks
 
-#: Words of an anchor and of its inner runs; about every fourth run is an anchor.
-K, S = 10, 3
+#: Words of an anchor; about two of K runs are anchors.
+K = 5
+#: Stands for the hash of a blank word, so that one is never the least beside a real word.
+BLANK = 2**63 - 1
+
+#: Blocks are sorted on disk if need be, so their number can be bounded; above 200 GB of text they grow instead.
+MOST_BLOCKS = 100_000
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -28,48 +34,32 @@ def split_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x09-\x0D\x20]+"), "")
 
 
-def word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
 def anchors(text: Column) -> Column:
-    """Hashes of a text's closed syncmers in order; of its single words if it has under 4 * K.
-
-    The field ``runs`` tells whether they are syncmers. Blank and null texts have no anchors.
-    """
-    def choose(words: Column, inner: Column) -> Column:
-        last = F.size(words) - K + 1
-        runs = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-        closed = F.filter(runs, lambda i: F.least(*(F.get(inner, i + k) for k in range(K - S))) >= F.least(F.get(inner, i - 1), F.get(inner, i + K - S - 1)))
-        return F.transform(closed, lambda i: F.xxhash64(F.slice(words, i, K)))
+    """Hashes of 32 bits of a text's closed syncmers, in order. Blank and null texts have none."""
+    def choose(hashes: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(hashes) - K)
+        closed = F.filter(starts, lambda i: F.least(*(F.get(hashes, i + k) for k in range(1, K - 1))) >= F.least(F.get(hashes, i), F.get(hashes, i + K - 1)))
+        return F.transform(closed, lambda i: F.xxhash64(F.slice(hashes, i + 1, K)).bitwiseAND(0xFFFFFFFF))
 
     def found(words: Column) -> Column:
-        last = F.size(words) - S + 1
-        inner = F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(-1, S - 1))))
-        return let(let(inner, lambda x: choose(words, x)), lambda x: let((F.size(words) >= 4 * K) & (F.size(x) > 0), lambda runs: F.struct(
-            runs.alias("runs"), F.when(runs, x).otherwise(word_hashes(words)).alias("hashes"))))
+        blanks = F.array_repeat(F.lit(BLANK), K - 1)
+        hashes = F.concat(blanks, F.transform(words, lambda w: F.xxhash64(w)), blanks)
+        return F.when(F.size(words) > 0, let(hashes, choose)).otherwise(F.array().cast("array<bigint>"))
 
     return let(split_words(text), found)
 
 
 def fingerprint(found: Column) -> Column:
     """Anchors as text: eight hexadecimal digits each, in order."""
-    return F.array_join(F.transform(found["hashes"], lambda x: F.lower(F.lpad(F.hex(x.bitwiseAND(0xFFFFFFFF)), 8, "0"))), "")
+    return F.array_join(F.transform(found, lambda x: F.lower(F.lpad(F.hex(x), 8, "0"))), "")
 
 
-def shared(a: Column, b: Column) -> Column:
-    """Share of all distinct hashes that both have; 1 if neither has any."""
+def likeness(a: Column, b: Column) -> Column:
+    """Share of all distinct anchors that both have; 1 if neither has any."""
     every = F.size(F.array_union(a, b))
     return F.when(every == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / every)
 
 
-def likeness(text: str, found: str, other_text: str, other_found: str) -> Column:
-    """How alike the anchors of two texts are; if only one has syncmers, how alike their words are."""
-    a, b = F.col(found), F.col(other_found)
-    by_words = shared(*(word_hashes(split_words(F.col(t))) for t in (text, other_text)))
-    return F.when(a["runs"] == b["runs"], shared(a["hashes"], b["hashes"])).otherwise(by_words)
-
-
 def with_next(docs: DataFrame, chars: int) -> DataFrame:
     """Add anchors, next_text and next_anchors; next is the next lower id, after the last the first.
 
@@ -77,7 +67,7 @@ def with_next(docs: DataFrame, chars: int) -> DataFrame:
     block is also put at the end of the block before it, and only one row for
     each block is broadcast to find these. Null ids come first, equal ids by text.
     """
-    rows = with_blocks(docs, "id", "text", "block", chars)
+    rows = with_blocks(docs, "id", "text", "block", chars, most=MOST_BLOCKS)
     every = Window.orderBy("block")
     first = (rows.groupBy("block").agg(F.max("id").alias("id"))
              .select(F.col("id").alias("first_id"), F.coalesce(F.lead("block").over(every), F.first("block").over(every)).alias("block")))
@@ -96,8 +86,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     highest. The last floor(n/3) of a text's n characters give way to as many
     from the start of the next text, or all it has. Returns id_col, n_chars,
     edited_text, fingerprint, edited_fingerprint, and the likeness (0 to 1) of
-    the text to the edited text (near_edited) and to the next document
-    (near_next), by their anchors or, if only one is long, by their words. Null texts are empty. A table of one row is its own next.
+    the fingerprint to that of the edited text (near_edited) and of the next
+    document (near_next). Null texts are empty. A table of one row is its own next.
     """
     text = F.coalesce(text_col, F.lit(""))
     rows = with_next(docs.select(F.col(id_col).alias("id"), text.alias("text")), chars)
@@ -107,5 +97,5 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     return (rows.withColumn("edited_text", edited).withColumn("edited_anchors", anchors(F.col("edited_text")))
             .select(F.col("id").alias(id_col), n.cast("bigint").alias("n_chars"), "edited_text",
                     fingerprint(F.col("anchors")).alias("fingerprint"), fingerprint(F.col("edited_anchors")).alias("edited_fingerprint"),
-                    likeness("text", "anchors", "edited_text", "edited_anchors").alias("near_edited"),
-                    likeness("text", "anchors", "next_text", "next_anchors").alias("near_next")))
+                    likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
+                    likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next")))

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from salesframe.llm import (encoders, exact_dedup, fingerprints, jobs, ngram_join, sentencepiece_codec, sequence_packing,
                             site_quality, substring_dedup, token_shards, toxicity, warc_archive)
@@ -132,13 +133,26 @@ def test_fingerprints_and_next_document(docs):
     assert got[7].near_next > 0.9  # it only adds a word to the next document
 
 
-def test_short_and_long_texts_are_compared_by_words(spark):
-    words = [f"w{k}" for k in range(40)]
-    pair = spark.createDataFrame([(1, " ".join(words[:39])), (2, " ".join(words))], "doc_id bigint, text string")
-    got = {r.doc_id: r for r in fingerprints.compare_with_edits(pair).collect()}
-    assert got[1].near_next == got[2].near_next == 39 / 40
-    longer = spark.createDataFrame([(1, "x" * 200), (2, " ".join(words))], "doc_id bigint, text string")
-    assert {r.doc_id: r for r in fingerprints.compare_with_edits(longer).collect()}[2].near_edited > 0.6
+def plain_anchors(text):
+    """The places and words of a text's closed syncmers, found run by run."""
+    words = [None] * (fingerprints.K - 1) + [w for w in re.split(r"[\t-\r ]+", text) if w] + [None] * (fingerprints.K - 1)
+    rank = {w: xxhash.xxh64(w.encode(), seed=42).intdigest() for w in words if w is not None}
+    rank = {w: h - 2**64 if h >= 2**63 else h for w, h in rank.items()} | {None: 2**63 - 1}
+    runs = [words[i:i + fingerprints.K] for i in range(len(words) - fingerprints.K + 1)]
+    return [tuple(r) for r in runs if any(w is not None for w in r) and min(rank[r[0]], rank[r[-1]]) == min(rank[w] for w in r)]
+
+
+def test_anchors_and_likeness_match_plain_version(spark):
+    words = [f"w{k % 23}" for k in range(90)]
+    texts = ["", "one", "one two", " ".join(words[:39]), " ".join(words[:40]), " ".join(words[:41]), " ".join(words), "x " * 30, "é\u00a0漢 b"]
+    got = {r.doc_id: r for r in fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    for k, text in enumerate(texts):
+        mine = plain_anchors(text)
+        marks = [got[k].fingerprint[i:i + 8] for i in range(0, len(got[k].fingerprint), 8)]
+        assert len(marks) == len(mine) and len(set(zip(marks, mine))) == len(set(mine)) and (mine or not text)
+        for other, near in ((got[k].edited_text, got[k].near_edited), (texts[k - 1], got[k].near_next)):
+            a, b = set(mine), set(plain_anchors(other))
+            assert near == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
 
 
 def test_sentencepiece_ids_equal_the_library(docs):
