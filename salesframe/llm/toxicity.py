@@ -5,8 +5,9 @@ the whole corpus. Words that labelled examples show to go with toxicity weigh
 more, since by frequency alone any rare word would outweigh them. An inverted
 index over the examples, with a dense table for common words, finds the exact
 nearest ones by cosine. Their votes, weighted by similarity, are the score. Each
-task holds the examples, whose number is bounded, and the weight of every word
-that two documents share; these words grow with the corpus, more slowly than it.
+task holds the examples, whose number is bounded, and the weights of their words.
+All other words only add to a text's length, so they share one weight: the root
+mean square of their own weights over the corpus.
 """
 
 from __future__ import annotations
@@ -89,18 +90,18 @@ class BlockMaxIndex:
 
 @dataclass
 class Words:
-    """Sorted hashes of known words and the weight of each; ``rare`` is that of all others."""
+    """Sorted hashes of the examples' words and the weight of each; ``other`` is that of all others."""
 
     terms: np.ndarray
     weights: np.ndarray
-    rare: float
+    other: float
 
     def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, number and weight of the known words of each text, whose length over all words is one."""
         row, term, count = term_counts(column)
         at = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
         known = self.terms[at] == term
-        weight = (1 + np.log(count)) * np.where(known, self.weights[at], self.rare)
+        weight = (1 + np.log(count)) * np.where(known, self.weights[at], self.other)
         weight /= np.sqrt(np.bincount(row, weight**2, minlength=len(column)))[row]
         return row[known], at[known], weight[known]
 
@@ -141,8 +142,8 @@ def weigh_words(texts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> Wo
 
     The weight is the IDF, times one more for each doubling of how often toxic
     examples surely have the word compared with clean ones. "Surely" takes two
-    standard errors off the number of toxic examples. Words of one document that
-    is no example are not listed, as all of them weigh the same.
+    standard errors off the number of toxic examples. Words that no example has
+    come together in one row, so what reaches the driver doesn't grow with the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,15 +157,16 @@ def weigh_words(texts: DataFrame, n_docs: int, n_clean: int, n_toxic: int) -> Wo
 
     surely = (F.col("toxic") - 2 * F.sqrt("toxic")) / max(n_toxic, 1) / ((F.col("clean") + 1) / max(n_clean, 1))
     idf = F.log((n_docs + 1) / (F.col("docs") + 1)) + 0.1
+    weight = idf * (1 + F.log2(F.greatest(surely, F.lit(1.0))))
     found = (texts.select("text", "label").mapInArrow(count, "term bigint, docs bigint, clean bigint, toxic bigint")
-             .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("docs", "clean", "toxic"))).where("docs > 1 or clean + toxic > 0")
-             .select("term", (idf * (1 + F.log2(F.greatest(surely, F.lit(1.0))))).cast("float").alias("weight")).toArrow())
+             .groupBy("term").agg(*(F.sum(c).alias(c) for c in ("docs", "clean", "toxic")))
+             .groupBy(F.when(F.col("clean") + F.col("toxic") > 0, F.col("term")).alias("term"))
+             .agg(F.sqrt(F.sum(F.col("docs") * weight**2) / F.sum("docs")).cast("float").alias("weight")).toArrow())
+    others = found.filter(pc.is_null(found["term"]))["weight"].to_pylist()
+    found = found.filter(pc.is_valid(found["term"]))
     terms = found["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
-    words = Words(terms[order], found["weight"].to_numpy()[order], float(np.log((n_docs + 1) / 2) + 0.1))
-    del found, terms, order
-    pa.default_memory_pool().release_unused()
-    return words
+    return Words(terms[order], found["weight"].to_numpy()[order], others[0] if others else 0.0)
 
 
 def fit(corpus: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
