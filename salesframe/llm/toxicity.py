@@ -43,12 +43,19 @@ def term_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return row[new], term[new], np.diff(np.append(np.flatnonzero(new), len(row)))
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start to before its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class BlockMaxIndex:
     """Exact nearest neighbours by dot product among sparse rows of length one.
 
     Terms that more than a sixteenth of the rows have are kept as a dense table,
-    the others as postings. The best score in each block of rows shows which rows
-    can be among the nearest, and only these are worked out in full precision.
+    the others as postings. For each term and block of rows, the highest weight is
+    kept too. It bounds what a block's rows can score, so postings are read for the
+    most promising blocks first, and not at all once no other block can matter.
     """
 
     def __init__(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block: int = 64):
@@ -61,8 +68,15 @@ class BlockMaxIndex:
         self.dense[row[dense], self.place[term[dense]]] = weight[dense]
         row, term, weight = row[~dense], term[~dense], weight[~dense]
         order = np.lexsort((row, term))
-        self.row, self.weight = row[order].astype(np.int32), weight[order]
-        self.starts = np.append(0, np.cumsum(np.bincount(term, minlength=terms)))  # postings of each term
+        row, term, weight = row[order], term[order], weight[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (term[1:] != term[:-1]) | (row[1:] // block != row[:-1] // block)
+        first = np.flatnonzero(new)
+        self.row, self.weight = row.astype(np.int32), weight
+        self.first = np.append(first, len(row))  # postings of each entry, which is a term in a block
+        self.entry_block = (row[first] // block).astype(np.int32)
+        self.highest = np.maximum.reduceat(weight, first) if len(first) else weight
+        self.starts = np.searchsorted(term[first], np.arange(terms + 1))  # entries of each term
 
     def common_parts(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
         """What common terms add to the score of each row, for several queries at once."""
@@ -71,21 +85,39 @@ class BlockMaxIndex:
         table[query[place >= 0], place[place >= 0]] = weights[place >= 0]
         return table @ self.dense.T
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The k best rows with any of the terms and their scores; lower rows win ties."""
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+        """The k best rows with any of the terms, their scores, and how many blocks were read; lower rows win ties."""
         if common is None:
             common = self.common_parts(np.zeros(len(terms), int), terms, weights, 1)[0]
-        starts, sizes = self.starts[terms], self.starts[terms + 1] - self.starts[terms]
-        posting = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        found = np.bincount(self.row[posting], self.weight[posting] * np.repeat(weights, sizes), minlength=len(self.dense))
-        rough = found + common
-        tops = rough.reshape(-1, self.block).max(axis=1)
-        least = np.partition(tops, -k)[-k] - 1e-5 if len(tops) > k else 0
-        rows = np.flatnonzero(rough > max(least, 0))
+        common = common.reshape(-1, self.block)
+        entries = ranges(self.starts[terms], self.starts[terms + 1])
+        asked = np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
+        blocks = self.entry_block[entries]
+        bounds = np.bincount(blocks, self.highest[entries] * asked, minlength=len(common)) + common.max(axis=1)
+        order = np.argsort(-bounds)
         place = self.place[terms]
-        scores = (found[rows] + self.dense[np.ix_(rows, place[place >= 0])] @ weights[place >= 0]).round(12)
-        best = np.lexsort((rows, -scores))[:k]
-        return rows[best], scores[best]
+        columns, column_weights = place[place >= 0], weights[place >= 0]
+        best, scores, least, read, size = np.zeros(0, int), np.zeros(0), 0.0, 0, 16
+        while read < len(order) and bounds[order[read]] > max(least - 1e-5, 0):
+            chosen = order[read:read + size]
+            slot = np.full(len(common), -1)
+            slot[chosen] = np.arange(len(chosen))
+            mine = slot[blocks] >= 0
+            start, end = self.first[entries[mine]], self.first[entries[mine] + 1]
+            rows = self.row[postings := ranges(start, end)]
+            found = np.bincount(slot[rows // self.block] * self.block + rows % self.block, self.weight[postings] * np.repeat(asked[mine], end - start),
+                                minlength=len(chosen) * self.block)
+            rough = found + common[chosen].ravel()
+            enough = max(least, np.partition(rough, -k)[-k] if len(rough) > k else 0) - 1e-5
+            near = np.flatnonzero(rough > max(enough, 0))
+            rows = chosen[near // self.block] * self.block + near % self.block
+            best = np.append(best, rows)
+            scores = np.append(scores, (found[near] + self.dense[np.ix_(rows, columns)] @ column_weights).round(12))
+            top = np.lexsort((best, -scores))[:k]
+            best, scores = best[top], scores[top]
+            least = scores[-1] if len(scores) == k else 0.0
+            read, size = read + len(chosen), size * 2
+        return best, scores, read
 
 
 @dataclass
@@ -131,7 +163,7 @@ class Model:
                 yield self.score(term[own], weight[own], common[k - first]) if own.start < own.stop else (self.bare_rate, [])
 
     def score(self, terms: np.ndarray, weights: np.ndarray, common: np.ndarray) -> tuple[float, list[dict]]:
-        rows, likeness = self.index.nearest(terms, weights, self.neighbours, common)
+        rows, likeness, _ = self.index.nearest(terms, weights, self.neighbours, common)
         votes = likeness**2
         score = (votes @ self.labels[rows] + FAINT**2 * self.rate) / (votes.sum() + FAINT**2)
         return float(score), [{"id": str(self.ids[r]), "likeness": float(s), "toxic": int(self.labels[r])} for r, s in zip(rows[:3], likeness[:3])]

@@ -225,6 +225,14 @@ def test_nearest_examples_are_exact():
         assert index.nearest(terms, weights, 15)[0].tolist() == expected
 
 
+def test_blocks_that_cannot_matter_are_skipped():
+    # Row r has the one term r // 100, more of it the later it comes in its hundred.
+    row = np.arange(6400)
+    index = toxicity.BlockMaxIndex(row, row // 100, (row % 100 + 1) / 100, 64)
+    rows, scores, read = index.nearest(np.array([3, 40]), np.array([1.0, 0.5]), 10)
+    assert rows.tolist() == list(range(399, 389, -1)) and scores[0] == 1 and read <= 16 < 6400 // index.block
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     none.write.parquet(str(tmp_path / "none"))
