@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -68,15 +69,22 @@ class BlockMaxIndex:
         self.dense[row[dense], self.place[term[dense]]] = weight[dense]
         row, term, weight = row[~dense], term[~dense], weight[~dense]
         order = np.lexsort((row, term))
-        row, term, weight = row[order], term[order], weight[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (term[1:] != term[:-1]) | (row[1:] // block != row[:-1] // block)
+        self.row, self.weight = row[order].astype(np.int32), weight[order]
+        self.postings = np.append(0, np.cumsum(np.bincount(term, minlength=terms)))  # where those of each term start
+
+    @cached_property
+    def entries(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Of each term in a block: where its postings start, the block, the highest weight; and where each term's entries start.
+
+        Made by each task on first use, so that these aren't sent along with the index.
+        """
+        block = self.row // self.block
+        new = np.ones(len(block), bool)
+        new[1:] = block[1:] != block[:-1]
+        new[self.postings[self.postings < len(block)]] = True
         first = np.flatnonzero(new)
-        self.row, self.weight = row.astype(np.int32), weight
-        self.first = np.append(first, len(row))  # postings of each entry, which is a term in a block
-        self.entry_block = (row[first] // block).astype(np.int32)
-        self.highest = np.maximum.reduceat(weight, first) if len(first) else weight
-        self.starts = np.searchsorted(term[first], np.arange(terms + 1))  # entries of each term
+        highest = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        return np.append(first, len(block)).astype(np.int32), block[first], highest, np.searchsorted(first, self.postings).astype(np.int32)
 
     def common_parts(self, query: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
         """What common terms add to the score of each row, for several queries at once."""
@@ -90,10 +98,11 @@ class BlockMaxIndex:
         if common is None:
             common = self.common_parts(np.zeros(len(terms), int), terms, weights, 1)[0]
         common = common.reshape(-1, self.block)
-        entries = ranges(self.starts[terms], self.starts[terms + 1])
-        asked = np.repeat(weights, self.starts[terms + 1] - self.starts[terms])
-        blocks = self.entry_block[entries]
-        bounds = np.bincount(blocks, self.highest[entries] * asked, minlength=len(common)) + common.max(axis=1)
+        first, entry_block, highest, starts = self.entries
+        entries = ranges(starts[terms], starts[terms + 1])
+        asked = np.repeat(weights, starts[terms + 1] - starts[terms])
+        blocks = entry_block[entries]
+        bounds = np.bincount(blocks, highest[entries] * asked, minlength=len(common)) + common.max(axis=1)
         order = np.argsort(-bounds)
         place = self.place[terms]
         columns, column_weights = place[place >= 0], weights[place >= 0]
@@ -103,7 +112,7 @@ class BlockMaxIndex:
             slot = np.full(len(common), -1)
             slot[chosen] = np.arange(len(chosen))
             mine = slot[blocks] >= 0
-            start, end = self.first[entries[mine]], self.first[entries[mine] + 1]
+            start, end = first[entries[mine]], first[entries[mine] + 1]
             rows = self.row[postings := ranges(start, end)]
             found = np.bincount(slot[rows // self.block] * self.block + rows % self.block, self.weight[postings] * np.repeat(asked[mine], end - start),
                                 minlength=len(chosen) * self.block)
