@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from salesframe.functions.ranking import positions
-from salesframe.operators import carts, changes, orders, quality, reports, trends
+from salesframe.operators import carts, changes, orders, quality, reports, sales, trends
 from salesframe.sources.schemas import SCHEMAS
 from salesframe.sources.sink import TableExists, write_table
 from salesframe.sources.tables import Tables
@@ -249,3 +249,11 @@ def test_combinations_of_facets_are_anded(spark):
     assert got == {100, 102, 103}
     none = orders.search_orders(t, statuses=["Disputed"]).count()
     assert none == 0
+
+
+def test_more_order_lines_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_IN_PART", 10)
+    lines = _frame(spark, "orderdetails", [(n, n // 4, "A", 1, 1.0, n % 4) for n in range(800)] * 2)
+    found = sales.distinct_lines(lines)
+    assert found.count() == 800
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 80
