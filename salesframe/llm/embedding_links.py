@@ -18,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +31,11 @@ DOUBT = 5
 CELL = 500
 #: Pairs at exactly the threshold that never meet in a cell, at most (as a share).
 MISSED = 0.001
+#: A vector in a place: at home with its numbers, as a guest with its code.
+PLACE = {"cell": "bigint", "tile": "bigint", "guest": "bigint", "node": "bigint", "copies": "bigint", "size": "bigint", "home": "bigint",
+         "vector": "binary", "probes": "binary", "code": "binary", "fit": "double"}
+#: Pairs whose vectors or cells are looked up at once.
+PAIRS = 20_000
 
 
 def rotation(rows: int, columns: int, seed: int) -> np.ndarray:
@@ -132,66 +136,107 @@ def unit_vectors(column: pa.Array) -> list[np.ndarray | None]:
     return out
 
 
-def pair_links(table: pa.Table, threshold: float) -> pa.Table:
-    """Links within each place (cell and tile) of a part, between its own vectors and with visiting ones.
-
-    Visitors come as codes, or whole if ``vector`` is given. Returns the links that
-    whole vectors show (node, other: the least vector it is connected with here, and
-    links), and with a null number of links the vectors that codes leave open.
-    """
-    table = table.sort_by([("cell", "ascending"), ("tile", "ascending"), ("size", "ascending"), ("guest", "ascending")])
-    node, home, copies, guest = (table[c].to_numpy() for c in ("node", "home", "copies", "guest"))
-    keys = np.stack([table[c].to_numpy() for c in ("cell", "tile", "size")])
-    starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
-    out: dict[str, list] = {c: [] for c in ("cell", "tile", "guest", "node", "other", "links")}
-
-    def give(k: int, guests: int, nodes: np.ndarray, others: np.ndarray | None, links: np.ndarray | None) -> None:
-        none = np.full(len(nodes), -1)
-        for name, values in zip(out, (np.full(len(nodes), keys[0, k]), np.full(len(nodes), keys[1, k]), np.full(len(nodes), guests), nodes,
-                                      none if others is None else others, none if links is None else links)):
-            out[name].append(values)
-
-    for start, end in zip(starts, np.append(starts[1:], len(node))):
-        size, middle = int(keys[2, start]), int(start + np.searchsorted(guest[start:end], 1))
-        if middle == start:
-            continue
-        whole = np.frombuffer(b"".join(table["vector"].slice(start, middle - start).to_pylist())).reshape(-1, size)
-        probes = np.frombuffer(b"".join(table["probes"].slice(start, middle - start).to_pylist()), np.int64).reshape(len(whole), -1)
-        visits = table.slice(middle, end - middle)
-        fetched = len(visits) > 0 and visits["vector"][0].is_valid
-        codes, links, found = codes_for(size), np.zeros(end - start, np.int64), []
-        if fetched:
-            others = np.frombuffer(b"".join(visits["vector"].to_pylist())).reshape(-1, size)
+@dataclass
+class Place:
+    """Vectors at home in one tile of a cell, and what is known of their links so far."""
+
+    rows: pa.Table
+    size: int
+
+    def __post_init__(self) -> None:
+        self.node, self.copies = (self.rows[c].to_numpy() for c in ("node", "copies"))
+        self.whole = np.frombuffer(b"".join(self.rows["vector"].to_pylist())).reshape(-1, self.size)
+        self.probes = np.frombuffer(b"".join(self.rows["probes"].to_pylist()), np.int64).reshape(len(self.whole), -1)
+        self.label, self.links = np.arange(len(self.node)), np.zeros(len(self.node), np.int64)
+        self.open = np.zeros(len(self.node), bool)
+
+    def connect(self, a: np.ndarray, b: np.ndarray) -> None:
+        """Join the groups of vectors a and b."""
+        if (self.label[a] != self.label[b]).any():
+            self.label = local_components(len(self.label), np.append(np.arange(len(self.label)), a), np.append(self.label, b))
+
+    def compare_own(self, threshold: float) -> None:
+        """Link the vectors of this place with each other."""
+        codes, fits = codes_for(self.size).encode(self.whole)
+        for at in range(0, len(self.whole), 256):
+            a, b = np.nonzero(codes_for(self.size).may_reach(self.whole[at : at + 256], codes[at:], fits[at:], threshold))
+            a, b = a[b > a] + at, b[b > a] + at
+            near = np.concatenate([np.einsum("ij,ij->i", self.whole[a[k : k + PAIRS]], self.whole[b[k : k + PAIRS]]) for k in range(0, len(a), PAIRS)] or [a]) >= threshold
+            a, b = a[near], b[near]
+            np.add.at(self.links, a, self.copies[b])
+            np.add.at(self.links, b, self.copies[a])
+            self.connect(a, b)
+
+    def compare_guests(self, guests: pa.RecordBatch, cell: int, threshold: float, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which guests have neighbours here, one of these, and how many links; for codes, these are -1."""
+        if exact:
+            near = self.whole @ np.frombuffer(b"".join(guests["vector"].to_pylist())).reshape(-1, self.size).T >= threshold
         else:
-            others, fits = np.frombuffer(b"".join(visits["code"].to_pylist()), np.uint8).reshape(len(visits), -1), visits["fit"].to_numpy()
-            own_codes, own_fits = codes.encode(whole)
-        for at in range(0, len(whole), 256):
-            part = whole[at : at + 256]
-            if not fetched:  # pairs at home
-                a, b = np.nonzero(codes.may_reach(part, own_codes[at:], own_fits[at:], threshold))
-                a, b = a[b > a] + at, b[b > a] + at
-                near = np.concatenate([np.einsum("ij,ij->i", whole[a[k : k + 50_000]], whole[b[k : k + 50_000]]) for k in range(0, len(a), 50_000)] or [a]) >= threshold
-                found.append((a[near], b[near]))
-            for first in range(0, len(visits), 4096):
-                some = slice(first, first + 4096)
-                near = part @ others[some].T >= threshold if fetched else codes.may_reach(part, others[some], fits[some], threshold)
-                a, b = np.nonzero(near)
-                a, b = a + at, b + first
-                theirs = home[middle + b]  # two vectors that look into each other's cell are compared in the lower one
-                once = (theirs >= keys[0, start]) | ~(probes[a] == theirs[:, None]).any(axis=1)
-                found.append((a[once], b[once] + len(whole)))
-        a, b = map(np.concatenate, zip(*found))
-        here = node[start:end]
-        if not fetched:
-            open_pair = b >= len(whole)
-            for guests, rows in enumerate((np.unique(a[open_pair]), np.unique(b[open_pair]))):
-                give(start, guests, here[rows], None, None)
-            a, b = a[~open_pair], b[~open_pair]
-        np.add.at(links, a, copies[start + b])
-        np.add.at(links, b, copies[start + a])
-        rows = np.flatnonzero(links)
-        give(start, 0, here[rows], here[local_components(end - start, a, b)[rows]], links[rows])
-    return pa.table({c: np.concatenate(x).astype(np.int64) if x else np.zeros(0, np.int64) for c, x in out.items()})
+            codes = np.frombuffer(b"".join(guests["code"].to_pylist()), np.uint8).reshape(len(guests), -1)
+            near = codes_for(self.size).may_reach(self.whole, codes, guests["fit"].to_numpy(), threshold)
+        a, b = np.nonzero(near)
+        home = guests["home"].to_numpy()[b]  # two vectors that look into each other's cell are compared in the lower one
+        once = np.concatenate([(home[k : k + PAIRS] >= cell) | ~(self.probes[a[k : k + PAIRS]] == home[k : k + PAIRS, None]).any(axis=1)
+                               for k in range(0, len(a), PAIRS)] or [a > 0])
+        a, b = a[once], b[once]
+        rows, first = np.unique(b, return_index=True)
+        if not exact:
+            self.open[a] = True
+            return rows, np.full(len(rows), -1), np.full(len(rows), -1)
+        np.add.at(self.links, a, guests["copies"].to_numpy()[b])
+        links, some = np.zeros(len(guests), np.int64), np.zeros(len(guests), np.int64)
+        np.add.at(links, b, self.copies[a])
+        some[rows] = a[first]
+        self.connect(a, some[b])
+        return rows, self.node[a[first]], links[rows]
+
+
+def pair_links(batches: Iterator[pa.RecordBatch], threshold: float, exact: bool) -> Iterator[pa.RecordBatch]:
+    """Links within each place (cell and tile), between its own vectors and with visiting ones.
+
+    Rows come sorted by place, its own vectors first, so only these and a few guests
+    are held at a time. Guests come as codes, or whole if ``exact``; own vectors are
+    compared with each other only in the first case. Returns the links that whole
+    vectors show (node, other: one it is connected with here, and links), and with -1
+    links the vectors that codes leave open.
+    """
+    place, own, at = None, [], None
+
+    def give(guest: int, node: np.ndarray, other: np.ndarray, links: np.ndarray) -> pa.RecordBatch:
+        cell, tile, _ = at
+        values = {"cell": np.full(len(node), cell), "tile": np.full(len(node), tile), "guest": np.full(len(node), guest), "node": node, "other": other, "links": links}
+        return pa.record_batch({c: x.astype(np.int64) for c, x in values.items()})
+
+    def settle() -> Place:
+        found = Place(pa.Table.from_batches(own), at[2])
+        if not exact:
+            found.compare_own(threshold)
+        return found
+
+    def leave() -> Iterator[pa.RecordBatch]:
+        if own:
+            done = place or settle()
+            rows, left = np.flatnonzero(done.links), np.flatnonzero(done.open)
+            yield give(0, done.node[rows], done.node[done.label[rows]], done.links[rows])
+            yield give(0, done.node[left], np.full(len(left), -1), np.full(len(left), -1))
+
+    for batch in batches:
+        keys = np.stack([batch[c].to_numpy() for c in ("cell", "tile", "size", "guest")])
+        starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))) if len(batch) else []
+        for start, end in zip(starts, np.append(starts[1:], len(batch))):
+            *key, guest = keys[:, start].tolist()
+            if key != at:
+                yield from leave()
+                place, own, at = None, [], key
+            if not guest:
+                own.append(batch.slice(start, end - start))
+            elif own:
+                place = place or settle()
+                for k in range(start, end, 1024):
+                    some = batch.slice(k, min(1024, end - k))
+                    rows, others, links = place.compare_guests(some, key[0], threshold, exact)
+                    yield give(1, some["node"].to_numpy()[rows], others, links)
+    yield from leave()
 
 
 def near_links(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding", tile: int = 2000) -> DataFrame:
@@ -226,7 +271,7 @@ def near_links(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id
                 part = batch.filter(pa.array(sizes == size))
                 units = np.frombuffer(b"".join(part.column("vector").to_pylist())).reshape(-1, size)
                 cells = cells_for(size, count, threshold)
-                probes = cells.ranked(units, cells.probes)
+                probes = np.concatenate([cells.ranked(units[k : k + 500], cells.probes) for k in range(0, len(units), 500)])
                 codes, fits = codes_for(size).encode(units)
                 yield pa.record_batch({"node": part.column("node"), "copies": part.column("copies"), "size": np.full(len(units), size), "home": probes[:, 0],
                                        "probes": pa.array([x.tobytes() for x in probes], pa.binary()), "vector": part.column("vector"),
@@ -239,29 +284,36 @@ def near_links(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every vector at home, and its code in all tiles where it may have neighbours."""
+        def give(batch: pa.RecordBatch, out: list[tuple], guest: int) -> pa.RecordBatch:
+            row, cell, at = np.array(out, np.int64).reshape(-1, 3).T
+            shown = ("code", "fit") if guest else ("vector", "probes")
+            taken = batch.select(["node", "copies", "size", "home", *shown]).take(pa.array(row))
+            hidden = {c: pa.nulls(len(row), batch.schema.field(c).type) for c in ("vector", "probes", "code", "fit") if c not in shown}
+            columns = {"cell": pa.array(cell), "tile": pa.array(at), "guest": pa.array(np.full(len(row), guest))} | dict(zip(taken.schema.names, taken.columns)) | hidden
+            return pa.record_batch({c: columns[c] for c in PLACE})
+
         for batch in batches:
-            out: dict[str, list] = {"row": [], "cell": [], "tile": [], "guest": []}
+            homes, guests = [], []
             for k, (size, home, node, probes) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("size", "home", "node", "probes")))):
                 own = node % tiles.get((size, home), 1)
+                homes.append((k, home, own))
                 for cell in np.frombuffer(probes, np.int64).tolist():
-                    for at in range(own + 1 if cell == home else tiles.get((size, cell), 1)):
-                        for values, x in zip(out.values(), (k, cell, at, int(cell != home or at != own))):
-                            values.append(x)
-            taken, guest = batch.take(pa.array(out["row"], pa.int64())), pa.array(out["guest"], pa.int64())
-            at_home = pa.array([not x for x in out["guest"]], pa.bool_())
-            yield pa.record_batch({c: pa.array(out[c], pa.int64()) for c in ("cell", "tile")} | {"guest": guest}
-                                  | {c: taken.column(c) for c in ("node", "copies", "size", "home")}
-                                  | {c: pc.if_else(at_home, taken.column(c), None) for c in ("vector", "probes")}
-                                  | {c: pc.if_else(at_home, None, taken.column(c)) for c in ("code", "fit")})
-
-    def compare(places: DataFrame) -> DataFrame:
-        part = F.pmod(F.xxhash64("size", "cell", "tile"), F.lit(max(1, math.ceil(count / 5000))))
-        return reliable_checkpoint(places.groupBy(part.alias("part")).applyInArrow(
-            lambda table: pair_links(table, threshold), "cell bigint, tile bigint, guest bigint, node bigint, other bigint, links bigint"))
-
-    place = "cell bigint, tile bigint, guest bigint, node bigint, copies bigint, size bigint, home bigint, vector binary, probes binary, code binary, fit double"
-    rough = compare(settled.mapInArrow(visit, place))
-    exact = compare(rough.where("links < 0").select("cell", "tile", "guest", "node").join(settled, "node"))
+                    guests += [(k, cell, at) for at in range(own if cell == home else tiles.get((size, cell), 1))]
+                if len(guests) >= PAIRS:
+                    yield give(batch, guests, 1)
+                    guests = []
+            yield give(batch, homes, 0)
+            yield give(batch, guests, 1)
+
+    def compare(places: DataFrame, exact: bool) -> DataFrame:
+        dealt = places.repartition(max(1, math.ceil(count / 2000)), "size", "cell", "tile").sortWithinPartitions("size", "cell", "tile", "guest")
+        return reliable_checkpoint(dealt.mapInArrow(
+            lambda batches: pair_links(batches, threshold, exact), "cell bigint, tile bigint, guest bigint, node bigint, other bigint, links bigint"))
+
+    rough = compare(settled.mapInArrow(visit, ", ".join(f"{c} {kind}" for c, kind in PLACE.items())), exact=False)
+    left = rough.where("links < 0").select("cell", "tile", "guest", "node")
+    whole = settled.select("node", "copies", "size", "home", "vector", "probes")
+    exact = compare(left.join(whole, "node").withColumn("probes", F.when(F.col("guest") == 0, F.col("probes"))), exact=True)
     checked = rough.unionByName(exact).where("links >= 0")
     linked = connected_components(checked.select(F.col("node").alias("a"), F.col("other").alias("b")))
     links = checked.groupBy("node").agg(F.sum("links").alias("links"))

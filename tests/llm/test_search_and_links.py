@@ -6,6 +6,7 @@ import math
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from salesframe.llm import embedding_links, prefix_tree, ranked_search
 
@@ -127,3 +128,24 @@ def test_search_skips_blocks_that_cannot_score():
     best, weights = ranked_search.Best(10), np.where(segment.row[asked.terms] < 0, 5000, 1)  # the rare word counts for more
     assert best.search(segment, np.arange(len(texts)), asked.terms, weights) <= 2
     assert best.ids.tolist() == list(range(2000, 2010))
+
+
+def test_visiting_vectors_are_compared_as_they_come():
+    asked, kinds = [], {"bigint": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+
+    def row(node, guest):
+        values = {"cell": 3, "tile": 0, "guest": guest, "node": node, "copies": 1, "size": 8, "home": 5 if guest else 3,
+                  "vector": np.eye(8)[0].tobytes(), "probes": None if guest else np.array([3, 5]).tobytes(), "code": None, "fit": None}
+        return pa.record_batch({c: pa.array([values[c]], kinds[kind]) for c, kind in embedding_links.PLACE.items()})
+
+    def rows():
+        yield row(1, 0)
+        for node in range(10, 15):
+            asked.append(node)
+            yield row(node, 1)
+
+    found = embedding_links.pair_links(rows(), 0.9, exact=True)
+    links = next(found).to_pylist()
+    assert asked == [10]
+    links += [r for batch in found for r in batch.to_pylist()]
+    assert {r["node"]: (r["other"], r["links"]) for r in links} == {1: (1, 5)} | {n: (1, 1) for n in range(10, 15)}
