@@ -257,3 +257,38 @@ def test_more_order_lines_are_dealt_to_more_tasks(spark, monkeypatch):
     found = sales.distinct_lines(lines)
     assert found.count() == 800
     assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 80
+
+
+def _counted(df):
+    """``df`` and a count of its rows that goes up each time they are read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), read
+
+
+def _shop(spark, posts=()):
+    now = dt.datetime(2005, 6, 1, 12, 0)
+    events = [(n, now + dt.timedelta(minutes=n), now, 10 + n % 2, f"P{n % 3}", "add", "1") for n in range(60)]
+    events, read = _counted(_frame(spark, "cart_events", events))
+    products = [(f"P{n}", f"name {n}", "L", "1:10", "V", "d", 100, 1.0, 2.0) for n in range(3)]
+    t = _fixture(spark).replace(cart_events=events, products=_frame(spark, "products", products),
+                                form_posts=_frame(spark, "form_posts", list(posts)))
+    return t, read
+
+
+def test_checkouts_take_what_earlier_ones_left_and_read_events_little(spark):
+    now = dt.datetime(2005, 6, 1, 12, 0)
+    posts = [(n, now + dt.timedelta(minutes=at), "cart_checkout", who, None, None, [])
+             for n, at, who in [(1, 29, 10), (2, 29, 10), (3, 90, 10), (4, 5, 12)]]
+    t, read = _shop(spark, posts)
+    change = changes.place_orders(t)
+    got = {r.post_id: (r.applied, r.line_count) for r in change.outcomes.collect()}
+    assert got == {1: (True, 3), 2: (False, None), 3: (True, 3), 4: (False, None)}
+    old = {r.orderNumber for r in t.order_headers.collect()}
+    lines = change.tables["orderdetails"].where(~F.col("orderNumber").isin(old)).groupBy("orderNumber").agg(F.sum("quantityOrdered"))
+    assert sorted(r[1] for r in lines.collect()) == [15, 15]
+    assert read.value <= 2 * 60
