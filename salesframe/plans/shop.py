@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.ranking import positions
 from salesframe.operators import carts
+from salesframe.session import stored
 from salesframe.sources.schemas import SCHEMAS
 from salesframe.sources.sink import fresh_output_dir, write_tables
 from salesframe.sources.tables import Tables
@@ -40,7 +41,7 @@ def cart_orders(t: Tables, as_of: dt.date | str) -> tuple[DataFrame, DataFrame,
     continue from the maximum in (order, line) order.
     """
     day = F.lit(str(as_of)).cast("date")
-    open_carts = carts.cart_state(t)
+    open_carts = stored(carts.cart_state(t))
     known = open_carts.join(t.customers.select("customerNumber"), "customerNumber", "left_semi")
     buyers = known.select("customerNumber").distinct()
     top_order = t.order_headers.agg(F.coalesce(F.max("orderNumber"), F.lit(0)).cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesframe.functions.ranking import positions
 from salesframe.operators import carts, changes, orders, quality, reports, sales, trends
+from salesframe.plans import shop
 from salesframe.sources.schemas import SCHEMAS
 from salesframe.sources.sink import TableExists, write_table
 from salesframe.sources.tables import Tables
@@ -292,3 +293,10 @@ def test_checkouts_take_what_earlier_ones_left_and_read_events_little(spark):
     lines = change.tables["orderdetails"].where(~F.col("orderNumber").isin(old)).groupBy("orderNumber").agg(F.sum("quantityOrdered"))
     assert sorted(r[1] for r in lines.collect()) == [15, 15]
     assert read.value <= 2 * 60
+
+
+def test_open_carts_are_worked_out_once(spark):
+    t, read = _shop(spark)
+    for made in shop.cart_orders(t, "2006-01-02"):
+        made.collect()
+    assert read.value <= 2 * 60
