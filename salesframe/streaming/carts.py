@@ -37,6 +37,9 @@ LINES = "customerNumber bigint, version bigint, productCode string, quantity big
 CARTS = "customerNumber bigint, version bigint, productCode string, quantity bigint, productName string, price double"
 #: Stands for a missing event time or id, which sorts first.
 EARLIEST = -(2**63)
+#: Customers share this many entries of the state, as each entry that a batch touches
+#: costs about as much as hundreds of events. Saved state is only valid for one number.
+CUSTOMER_GROUPS = 4096
 
 
 class CartLine:
@@ -80,27 +83,53 @@ class CartLine:
         return min((max(1, self.units) if in_cart else 0) + sum(self.adds.values()), MOST_UNITS)
 
 
-def update_cart(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one customer's new events to the kept ones; yield the cart, or one row without a product if it is empty."""
-    version, kept = state.get if state.exists else (0, '[null, {}]')
-    cleared, lines = json.loads(kept)
-    cleared, lines = cleared and tuple(cleared), {code: CartLine(*line) for code, line in lines.items()}
+class Cart:
+    """What is kept of one customer's events, and how often the cart was published."""
+
+    def __init__(self, kept: str | None = None):
+        self.version, cleared, lines = json.loads(kept) if kept else (0, None, {})
+        self.cleared = cleared and tuple(cleared)
+        self.lines = {code: CartLine(*line) for code, line in lines.items()}
+
+    def stored(self) -> str:
+        return json.dumps([self.version, self.cleared, {code: line.stored() for code, line in self.lines.items()}])
+
+    def apply(self, op: str, at: tuple, code: str, units: int) -> None:
+        if self.cleared and at <= self.cleared:
+            return
+        if op == "clear":
+            self.cleared = at
+            for line in self.lines.values():
+                line.forget(at)
+            self.lines = {c: x for c, x in self.lines.items() if x.adds or x.last_set or (x.removed and x.removed > at)}
+        else:
+            self.lines.setdefault(code, CartLine()).apply(op, at, units)
+
+
+def update_carts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Apply new events to the kept ones of a group of customers; yield the carts of those
+    who have any, with one row without a product for each empty cart.
+
+    The state has a line of text per customer; only those with new events are parsed.
+    """
+    kept = dict(line.split(" ", 1) for line in state.get[0].split("\n")) if state.exists else {}
+    carts: dict[int, Cart] = {}
     for batch in batches:
-        for when, event, op, code, units in zip(batch["at"], batch["event"], batch["op"], batch["productCode"], batch["units"]):
-            at = (int(when), int(event))
-            if cleared and at <= cleared:
-                continue
-            if op == "clear":
-                cleared = at
-                for line in lines.values():
-                    line.forget(at)
-                lines = {c: x for c, x in lines.items() if x.adds or x.last_set or (x.removed and x.removed > at)}
-            else:
-                lines.setdefault(code, CartLine()).apply(op, at, int(units))
-    state.update((version + 1, json.dumps([cleared, {code: line.stored() for code, line in lines.items()}])))
-    cart = {code: n for code, line in lines.items() if (n := line.quantity())} or {None: 0}
-    yield pd.DataFrame({"customerNumber": key[0], "version": version + 1, "productCode": pd.Series(list(cart), dtype=object),
-                        "quantity": list(cart.values())})
+        columns = ["customerNumber", "at", "event", "op", "productCode", "units"]
+        for customer, when, event, op, code, units in zip(*(batch[c] for c in columns)):
+            cart = carts.get(customer)
+            if cart is None:
+                cart = carts[customer] = Cart(kept.get(str(customer)))
+            cart.apply(op, (int(when), int(event)), code, int(units))
+    rows = []
+    for customer, cart in carts.items():
+        cart.version += 1
+        kept[str(customer)] = cart.stored()
+        lines = [(code, n) for code, line in cart.lines.items() if (n := line.quantity())]
+        rows += [(customer, cart.version, code, n) for code, n in lines or [(None, 0)]]
+    state.update(("\n".join(f"{customer} {text}" for customer, text in kept.items()),))
+    numbers, versions, codes, units = zip(*rows)
+    yield pd.DataFrame({"customerNumber": numbers, "version": versions, "productCode": pd.Series(codes, dtype=object), "quantity": units})
 
 
 def follow_carts(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -118,8 +147,9 @@ def follow_carts(events: DataFrame, products: DataFrame) -> DataFrame:
             .select("customerNumber", "op", "productCode", units.cast("string").alias("units"),
                     F.coalesce(F.unix_micros("event_ts"), F.lit(EARLIEST)).alias("at"),
                     F.coalesce("event_id", F.lit(EARLIEST)).alias("event")))
-    lines = kept.groupBy("customerNumber").applyInPandasWithState(
-        update_cart, LINES, "version bigint, kept string", "append", GroupStateTimeout.NoTimeout)
+    kept = kept.withColumn("customers", F.pmod(F.xxhash64("customerNumber"), F.lit(CUSTOMER_GROUPS)))
+    lines = kept.groupBy("customers").applyInPandasWithState(
+        update_carts, LINES, "kept string", "append", GroupStateTimeout.NoTimeout)
     # The rows of this operator must pass a projection before they are shuffled.
     lines = lines.withColumn("quantity", F.nullif("quantity", F.lit(0)))
     named = products.select("productCode", "productName", selling_price().alias("price"))

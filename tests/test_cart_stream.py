@@ -5,6 +5,7 @@ import random
 
 from salesframe.operators.carts import cart_lines
 from salesframe.sources.schemas import SCHEMAS
+from salesframe.streaming import carts
 from salesframe.streaming.carts import CartLine, compare_carts, read_carts, start_cart_stream
 
 PRODUCTS = [("P1", "one", "L", "1:10", "V", "d", 5, 10.0, 0.0), ("P2", "two", "L", "1:10", "V", "d", 100, 10.0, 20.0)]
@@ -49,3 +50,17 @@ def test_empty_stream(spark, tmp_path):
     spark.createDataFrame([], SCHEMAS["cart_events"]).write.parquet(str(tmp_path / "events"))
     start_cart_stream(spark, str(tmp_path / "events"), products, str(tmp_path / "out")).awaitTermination()
     assert read_carts(spark, str(tmp_path / "out")).isEmpty()
+
+
+def test_customers_share_entries_of_the_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(carts, "CUSTOMER_GROUPS", 2)
+    products = spark.createDataFrame(PRODUCTS, SCHEMAS["products"])
+    events, arrived, out = made_up_events(500), str(tmp_path / "events"), str(tmp_path / "out")
+    for part in (events[:300], events[300:]):
+        spark.createDataFrame(part, SCHEMAS["cart_events"]).coalesce(1).write.mode("append").parquet(arrived)
+        query = start_cart_stream(spark, arrived, products, out)
+        query.awaitTermination()
+        entries = max(p.stateOperators[0].numRowsTotal for p in query.recentProgress if p.stateOperators)
+        assert 1 <= entries <= 2
+    compared = compare_carts(read_carts(spark, out), cart_lines(spark.createDataFrame(events, SCHEMAS["cart_events"]), products)).collect()
+    assert compared and all(r.same for r in compared)
