@@ -170,6 +170,17 @@ def test_sales_over_time_and_baskets(spark):
     assert list(map(tuple, trends.products_bought_together(t).collect())) == [("K1", "K2", 1, 2, 2, 1.0)]
 
 
+def test_monthly_subtotals_are_made_from_sums_and_not_from_orders(spark):
+    t = _fixture(spark)
+    # One order with two lines of products: it counts once in its month, and once in each line.
+    both = _frame(spark, "orderdetails", [(1, 100, "K1", 1, 5.0, 1), (2, 100, "T1", 2, 5.0, 2)])
+    report = trends.monthly_sales_report(t.replace(orderdetails=both))
+    assert sorted((r.productLine or "", r.territory or "", r.order_count, r.units) for r in report.collect()) == [
+        ("", "", 1, 3), ("", "NA", 1, 3), ("Kites", "", 1, 1), ("Kites", "NA", 1, 1), ("Tops", "", 1, 2), ("Tops", "NA", 1, 2)]
+    repeated = [step for step in report._jdf.queryExecution().executedPlan().toString().splitlines() if "Expand [" in step]
+    assert repeated and not any("orderNumber" in step for step in repeated)
+
+
 def test_change_guards(spark):
     t = _fixture(spark)
     now = dt.datetime(2005, 6, 1, 12, 0)
