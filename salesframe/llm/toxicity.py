@@ -54,9 +54,10 @@ class BlockMaxIndex:
     """Exact nearest neighbours by dot product among sparse rows of length one.
 
     Terms that more than a sixteenth of the rows have are kept as a dense table,
-    the others as postings. For each term and block of rows, the highest weight is
-    kept too. It bounds what a block's rows can score, so postings are read for the
-    most promising blocks first, and not at all once no other block can matter.
+    the others as postings. Mostly all postings of a query's terms are read at once.
+    Where terms keep to few blocks of rows, the highest weight of each term in a
+    block bounds what its rows can score: then postings are read for the most
+    promising blocks first, and not at all once no other block can matter.
     """
 
     def __init__(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, terms: int, block: int = 64):
@@ -69,7 +70,10 @@ class BlockMaxIndex:
         self.dense[row[dense], self.place[term[dense]]] = weight[dense]
         row, term, weight = row[~dense], term[~dense], weight[~dense]
         order = np.lexsort((row, term))
-        self.row, self.weight = row[order].astype(np.int32), weight[order]
+        row, term, weight = row[order], term[order], weight[order]
+        entries = 1 + np.count_nonzero((term[1:] != term[:-1]) | (row[1:] // block != row[:-1] // block))
+        self.gathered = len(row) > 8 * entries  # bounds save work only if each stands for many postings
+        self.row, self.weight = row.astype(np.int32), weight
         self.postings = np.append(0, np.cumsum(np.bincount(term, minlength=terms)))  # where those of each term start
 
     @cached_property
@@ -97,6 +101,24 @@ class BlockMaxIndex:
         """The k best rows with any of the terms, their scores, and how many blocks were read; lower rows win ties."""
         if common is None:
             common = self.common_parts(np.zeros(len(terms), int), terms, weights, 1)[0]
+        return (self.nearest_by_blocks if self.gathered else self.nearest_of_all)(terms, weights, k, common)
+
+    def nearest_of_all(self, terms: np.ndarray, weights: np.ndarray, k: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """``nearest`` by reading all postings of the terms."""
+        starts, ends = self.postings[terms], self.postings[terms + 1]
+        postings = ranges(starts, ends)
+        found = np.bincount(self.row[postings], self.weight[postings] * np.repeat(weights, ends - starts), minlength=len(self.dense))
+        rough = found + common
+        tops = rough.reshape(-1, self.block).max(axis=1)
+        least = np.partition(tops, -k)[-k] - 1e-5 if len(tops) > k else 0
+        rows = np.flatnonzero(rough > max(least, 0))
+        place = self.place[terms]
+        scores = (found[rows] + self.dense[np.ix_(rows, place[place >= 0])] @ weights[place >= 0]).round(12)
+        best = np.lexsort((rows, -scores))[:k]
+        return rows[best], scores[best], len(tops)
+
+    def nearest_by_blocks(self, terms: np.ndarray, weights: np.ndarray, k: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """``nearest`` by reading the most promising blocks first."""
         common = common.reshape(-1, self.block)
         first, entry_block, highest, starts = self.entries
         entries = ranges(starts[terms], starts[terms + 1])

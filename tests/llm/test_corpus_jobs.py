@@ -233,6 +233,18 @@ def test_blocks_that_cannot_matter_are_skipped():
     assert rows.tolist() == list(range(399, 389, -1)) and scores[0] == 1 and read <= 16 < 6400 // index.block
 
 
+def test_bounds_of_blocks_are_used_only_where_they_save_work():
+    rng = np.random.default_rng(3)
+    row, term = np.nonzero(rng.random((640, 200)) < 0.03)
+    scattered = toxicity.BlockMaxIndex(row, term, rng.random(len(row)), 200)
+    terms, weights = np.arange(0, 200, 5), rng.random(40)
+    rows, scores, _ = scattered.nearest(terms, weights, 10)
+    assert "entries" not in vars(scattered)  # no bounds were worked out
+    scattered.gathered = True
+    again = scattered.nearest(terms, weights, 10)
+    assert again[0].tolist() == rows.tolist() and again[1].tolist() == scores.tolist()
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     none.write.parquet(str(tmp_path / "none"))
