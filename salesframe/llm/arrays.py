@@ -118,20 +118,22 @@ class ChunkEncoder:
     """Encodes texts by encoding each distinct chunk once.
 
     A chunk begins at every single space between two other characters, where no
-    tokenizer used here looks across. ``encode`` maps a list of new chunks to
+    tokenizer used here looks across. ``apart`` can name more such places: one bit
+    for each pair of bytes, in the order of 256 times the first plus the second,
+    whether a chunk may begin between them. ``encode`` maps a list of new chunks to
     all their ids and to the number of ids up to the end of each chunk. At most
     ``keep`` chunks are remembered between batches.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep: int = 500_000):
-        self.encode, self.keep = encode, keep
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], keep: int = 1_000_000, apart: np.ndarray | None = None):
+        self.encode, self.keep, self.apart = encode, keep, apart
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # sorted hashes of chunks and their place in the table
         self.ids, self.ends = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64)
 
-    def learn(self, hashes: list[int], chunks: list[str]) -> None:
+    def learn(self, chunks: list[str]) -> None:
         """Append the ids of new chunks to the flat table of known ones."""
         ids, ends = self.encode(chunks)
         n, m = len(self.known), len(chunks)
@@ -142,7 +144,6 @@ class ChunkEncoder:
             self.ids = np.concatenate([self.ids, np.zeros(int(ends[-1]), np.uint32)])
         self.ids[self.ends[n] : ends[-1]] = ids
         self.ends[n + 1 : n + 1 + m] = ends
-        self.known.update(zip(hashes, range(n, n + m)))
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the column as uint32, and where each row's ids start (plus the end)."""
@@ -151,6 +152,8 @@ class ChunkEncoder:
         if len(data) > 2:
             blank = BLANKS[data]
             cut[1:-2] = (data[1:-1] == 32) & ~blank[:-2] & ~blank[2:]
+            if self.apart is not None:
+                cut[1:-1] |= self.apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
         if len(cuts) < 2:
@@ -158,13 +161,18 @@ class ChunkEncoder:
         codes, distinct = pd.factorize(span_hashes(prefix_sums(data), cuts[:-1], cuts[1:]))
         if len(self.known) + len(distinct) > self.keep:
             self.forget()
-        hashes = distinct.tolist()
-        new = np.array([k for k, x in enumerate(hashes) if x not in self.known], dtype=np.int64)
+        place = np.searchsorted(self.known, distinct)
+        old = place < len(self.known)
+        old[old] = self.known[place[old]] == distinct[old]
+        rows, new = np.zeros(len(distinct), np.int64), np.flatnonzero(~old)
+        rows[old] = self.rows[place[old]]
         if len(new):
             where = np.zeros(len(distinct), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             text = data.tobytes()
-            self.learn([hashes[k] for k in new], [text[a:b].decode() for a, b in zip(cuts[where[new]].tolist(), cuts[where[new] + 1].tolist())])
-        rows = np.fromiter(map(self.known.__getitem__, hashes), dtype=np.int64, count=len(hashes))
+            self.learn([text[a:b].decode() for a, b in zip(cuts[where[new]].tolist(), cuts[where[new] + 1].tolist())])
+            rows[new] = len(self.known) + np.arange(len(new))
+            new = new[np.argsort(distinct[new])]
+            self.known, self.rows = np.insert(self.known, place[new], distinct[new]), np.insert(self.rows, place[new], rows[new])
         ids, at = gather(self.ids, self.ends, rows[codes])
         return ids, at[np.searchsorted(cuts, bounds)]

@@ -10,7 +10,7 @@ from functools import lru_cache
 
 import numpy as np
 
-from salesframe.llm.arrays import ChunkEncoder
+from salesframe.llm.arrays import BLANKS, ChunkEncoder
 
 #: How byte-level BPE splits a text before merging, as published with the rank files.
 BYTE_BPE_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -21,6 +21,18 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def splits_between() -> np.ndarray:
+    """For each pair of bytes, whether ``BYTE_BPE_SPLIT`` always splits between them.
+
+    It does where ASCII letters, digits and other signs meet, but for an
+    apostrophe before a letter, which may begin an ending such as 's.
+    """
+    kind = np.array([0 if b > 127 or BLANKS[b] else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)])
+    apart = (kind[:, None] != kind) & (kind[:, None] > 0) & (kind > 0)
+    apart[ord("'")] = False
+    return apart.ravel()
+
+
 @lru_cache(maxsize=2)
 def byte_bpe(path: str) -> ChunkEncoder:
     """Byte-level BPE from a file of base64 tokens and ranks."""
@@ -33,15 +45,18 @@ def byte_bpe(path: str) -> ChunkEncoder:
     widths[list(ranks.values())] = list(map(len, ranks))
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Chunks with one space, in front, go in one call; their ids are told apart by length."""
-        alone = [k for k, x in enumerate(chunks) if x[0] != " " or len(x.split()) != 1 or x[1:].strip() != x[1:]]
+        """Chunks without white space, but for one space in front, go in one call with a line feed after each; their ids are told apart by length."""
+        alone = [k for k, x in enumerate(chunks) if len(x) - len(x.strip()) > (len(x) > 1 and x[0] == " ")]
         parts = dict(zip(alone, (bpe.encode_ordinary(chunks[k]) for k in alone)))
-        joined = [x for k, x in enumerate(chunks) if k not in parts]
-        ids = bpe.encode_to_numpy("".join(joined), disallowed_special=())
-        ends = np.searchsorted(np.cumsum(widths[ids]), np.cumsum([len(x.encode()) for x in joined])) + 1 if joined else np.zeros(0, np.int64)
-        return merged(ids, ends, parts, len(chunks))
-
-    return ChunkEncoder(encode)
+        joined = [x for k, x in enumerate(chunks) if k not in parts] if parts else chunks
+        if not joined:
+            return merged(np.zeros(0, np.uint32), np.zeros(0, np.int64), parts, len(chunks))
+        ids = bpe.encode_to_numpy("\n".join(joined) + "\n", disallowed_special=())
+        sizes = np.fromiter(map(len, map(str.encode, joined)), np.int64, len(joined)) + 1
+        feeds = np.searchsorted(np.cumsum(widths[ids]), np.cumsum(sizes))
+        return merged(np.delete(ids, feeds), feeds - np.arange(len(feeds)), parts, len(chunks))
+
+    return ChunkEncoder(encode, apart=splits_between())
 
 
 def merged(ids: np.ndarray, ends: np.ndarray, others: dict[int, list[int]], n: int) -> tuple[np.ndarray, np.ndarray]:

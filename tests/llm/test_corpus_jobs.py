@@ -165,6 +165,13 @@ def test_sentencepiece_ids_equal_the_library(docs):
         assert r.decoded == (None if r.text is None else r.text.replace("▁", " "))
 
 
+def encoded_chunks(encoder, text):
+    """What the encoder looks up by itself when it reads the text, and the ids of the whole."""
+    seen, encode = [], encoder.encode
+    encoder.encode = lambda chunks: seen.extend(chunks) or encode(chunks)
+    return seen, encoder(pa.array([text]))[0].tolist()
+
+
 def test_likeliest_pieces_match_all_segmentations():
     scores = {"a": -3.0, "b": -3.5, "ab": -4.0, "ba": -5.0, "aba": -6.5, "bb": -9.0}
     codec = sentencepiece_codec.Codec({p: k for k, p in enumerate(scores)}, scores, list(range(10, 266)), merges=False)
@@ -178,6 +185,21 @@ def test_likeliest_pieces_match_all_segmentations():
     assert "".join(codec.pieces("ab" * 500)) == "ab" * 500
 
 
+def test_tokens_of_a_word_are_found_once_whatever_sign_follows():
+    import base64
+
+    import tiktoken
+
+    path = encoders.tokenizer_path("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    plain = tiktoken.Encoding("plain", pat_str=encoders.BYTE_BPE_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    text = "a wordy, wordy; wordy. it's 5's 'll,'s x1y\n\nwordy.\nwordy \u00a0 é! \t "
+    seen, ids = encoded_chunks(encoders.byte_bpe.__wrapped__(path), text)
+    assert seen.count(" wordy") == 1 and " wordy," not in seen
+    assert ids == plain.encode_ordinary(text)
+
+
 def test_shards_hold_every_token(spark, docs, tmp_path):
     docs.write.parquet(str(tmp_path / "docs"))
     path = encoders.tokenizer_path("byte_bpe_50k.tiktoken")
