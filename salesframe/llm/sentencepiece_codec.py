@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding of whole texts with bounded memory.
 
 Pieces are found by a Viterbi pass that keeps one back pointer for each of the
-last boundaries, as many as the longest piece has characters. Ids are final as
-soon as the paths from all of these boundaries meet in one. For a model of
+last boundaries, as many as the longest piece has characters. An Aho-Corasick
+automaton, built as far as texts need it, names the pieces that end at each
+character. Ids are final as soon as the paths from all boundaries meet in one. For a model of
 merges (BPE), a piece may follow another only if merging the two again gives
 just these; that leaves one path, which is what merging the whole text gives.
 """
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from salesframe.llm.arrays import ChunkEncoder, gather, slices
+from salesframe.llm.arrays import BLANKS, ChunkEncoder, gather, slices
 
 SPACE = "▁"
 
@@ -29,9 +30,14 @@ class Codec:
     def __init__(self, pieces: dict[str, int], scores: dict[str, float], byte_ids: list[int], merges: bool):
         self.ids, self.scores, self.byte_ids, self.merges = pieces, scores, byte_ids, merges
         self.longest = max(map(len, pieces))
+        self.beginnings = {piece[:n] for piece in pieces for n in range(1, len(piece) + 1)}
+        self.steps: dict[str, tuple[str, tuple[str, ...]]] = {}
+        self.states: dict[str, tuple[str, tuple[str, ...]]] = {}
         self.lowest = min(scores.values()) - 10
         self.follows: dict[tuple[str, str], bool] = {}
-        self.chunks = ChunkEncoder(self.encode_chunks, keep=300_000)
+        together = {piece[n : n + 2].encode() for piece in pieces for n in range(len(piece) - 1)}
+        apart = np.array([max(a, b) < 128 and not BLANKS[a] and not BLANKS[b] and bytes([a, b]) not in together for a in range(256) for b in range(256)])
+        self.chunks = ChunkEncoder(self.encode_chunks, keep=500_000, apart=apart)  # no piece reaches over these pairs
 
     def merged(self, text: str) -> list[str]:
         """Join the neighbours with the best score, the first of equals, until none are a piece."""
@@ -44,47 +50,58 @@ class Codec:
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
     def may_follow(self, before: str, piece: str) -> bool:
-        pair = (before, piece)
-        if pair not in self.follows:
-            if len(self.follows) > 200_000:
-                self.follows.clear()
-            self.follows[pair] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self.follows[pair]
+        if len(self.follows) > 250_000:
+            self.follows.clear()
+        found = self.follows[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return found
+
+    def step(self, read: str) -> tuple[str, tuple[str, ...]]:
+        """After the last state and a character: the longest end that begins a piece, and all pieces that end here, longest first.
+
+        A character by itself always counts as a piece.
+        """
+        if len(self.steps) > 200_000:
+            self.steps.clear()
+        state = next((read[k:] for k in range(len(read)) if read[k:] in self.beginnings), "")
+        ending = tuple(state[k:] for k in range(len(state) - 1) if state[k:] in self.scores)
+        found = (state, (*ending, read[-1]))
+        self.steps[read] = found = self.states.setdefault(state, found) if state else found
+        return found
 
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of a text in order, each as soon as it is certain."""
-        back: dict[int, tuple[float, int, str]] = {0: (0.0, 0, "")}  # boundary: score, boundary before, piece
-        sure = 0
-        for end in range(1, len(text) + 1):
-            best = None
-            for start in range(max(sure, end - self.longest), end):
-                if start in back:
-                    piece = text[start:end]
-                    score = self.scores.get(piece)
-                    if score is None and end - start > 1:
-                        continue
-                    if not self.merges:
-                        score = back[start][0] + (self.lowest if score is None else score)
-                        best = max(best, (score, start, piece)) if best else (score, start, piece)
-                    elif self.may_follow(back[start][2], piece):
-                        best = (0.0, start, piece)
-                        break
-            if best:
-                back[end] = best
+        back, totals = {0: ""}, {0: 0.0}  # the piece that ends at each boundary, and the score up to there
+        steps, follows, scores = self.steps, self.follows, self.scores
+        sure, state = 0, ""
+        for end, char in enumerate(text, 1):
+            read = state + char
+            state, ending = steps.get(read) or self.step(read)
+            if self.merges:
+                for piece in ending:
+                    before = back.get(end - len(piece))
+                    if before is not None:
+                        fits = follows.get((before, piece))
+                        if fits or fits is None and self.may_follow(before, piece):
+                            back[end] = piece
+                            break
+            else:
+                totals[end], _, back[end] = max((totals[end - len(x)] + scores.get(x, self.lowest), end - len(x), x) for x in ending if end - len(x) in totals)
             if end % 64 == 0 or end == len(text):
                 alive = {b for b in back if b > end - self.longest} if end < len(text) else {end}
                 while len(alive) > 1:  # follow the furthest path back until all have met
                     furthest = max(alive)
                     alive.remove(furthest)
-                    alive.add(back[furthest][1])
+                    alive.add(furthest - len(back[furthest]))
                 (meet,) = alive
                 path, at = [], meet
                 while at > sure:
-                    path.append(back[at][2])
-                    at = back[at][1]
+                    path.append(back[at])
+                    at -= len(back[at])
                 yield from reversed(path)
-                last = back[meet]
-                back = {b: x for b, x in back.items() if b > meet} | {meet: last}
+                if end == len(text):
+                    return
+                back = {b: x for b, x in back.items() if b >= meet}
+                totals = {b: x for b, x in totals.items() if b >= meet}
                 sure = meet
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -172,6 +172,16 @@ def encoded_chunks(encoder, text):
     return seen, encoder(pa.array([text]))[0].tolist()
 
 
+def test_pieces_of_a_word_are_found_once_whatever_sign_follows():
+    import sentencepiece
+
+    path = encoders.tokenizer_path("piece_bpe_32k.model")
+    text = " wordy&wordy, wordy; wordy% it's 5x"
+    seen, ids = encoded_chunks(sentencepiece_codec.codec.__wrapped__(path).chunks, text)
+    assert seen.count(" wordy") == 1 and " wordy," not in seen
+    assert ids == sentencepiece.SentencePieceProcessor(model_file=path).encode(text[1:])
+
+
 def test_likeliest_pieces_match_all_segmentations():
     scores = {"a": -3.0, "b": -3.5, "ab": -4.0, "ba": -5.0, "aba": -6.5, "bb": -9.0}
     codec = sentencepiece_codec.Codec({p: k for k, p in enumerate(scores)}, scores, list(range(10, 266)), merges=False)
