@@ -10,6 +10,7 @@ which are cut out.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,8 @@ class BlockWindows:
         text = self.rows[text_col].combine_chunks()
         self.data, self.bounds = text_bytes(text.chunk(0) if isinstance(text, pa.ChunkedArray) and text.num_chunks else text)
         self.starts, self.ends, self.words = word_spans(self.data, self.bounds)
-        windows = window_hashes(span_hashes(prefix_sums(self.data), self.starts, self.ends), size)
-        doc = np.repeat(np.arange(self.rows.num_rows), np.diff(self.words))
-        self.at = np.flatnonzero(doc[: len(windows)] == doc[size - 1 :]) if len(windows) else np.zeros(0, np.int64)
-        hashes, doc = windows[self.at], doc[self.at]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)), *self.windows(size)]
+        hashes, self.at, doc = map(np.concatenate, zip(*found))
         order = np.argsort(hashes, kind="stable")
         hashes = hashes[order]
         new = np.ones(len(hashes), bool)
@@ -44,16 +43,34 @@ class BlockWindows:
         ids = self.rows[id_col].to_pandas().rank(method="dense", na_option="bottom").to_numpy() if len(hashes) else np.zeros(0)
         self.later = ids[doc] > ids[doc[order][new]][self.number]  # a smaller id of this block has the window
 
+    def windows(self, size: int, most: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Hash, first word and row of all windows, for a few rows at a time, as hashing takes many times the memory of a text."""
+        row = 0
+        while row < len(self.bounds) - 1:
+            end = max(row + 1, int(np.searchsorted(self.bounds, self.bounds[row] + most, side="right")) - 1)
+            words, base = slice(self.words[row], self.words[end]), self.bounds[row]
+            sums = prefix_sums(self.data[base : self.bounds[end]])
+            hashes = window_hashes(span_hashes(sums, self.starts[words] - base, self.ends[words] - base), size)
+            doc = np.repeat(np.arange(row, end), np.diff(self.words[row : end + 1]))
+            at = np.flatnonzero(doc[: len(hashes)] == doc[size - 1 :]) if len(hashes) else np.zeros(0, np.int64)
+            yield hashes[at], at + words.start, doc[at]
+            row = end
+
 
 def packed(hashes: np.ndarray) -> bytes:
     """Sorted hashes as gaps, byte by byte, so that Spark's compression finds the zeros."""
     return np.diff(hashes, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unpacked(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def unpacked(packs: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """All hashes, pack after pack, and how many each pack has."""
-    parts = [np.cumsum(np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64) for x in packs]
-    return np.concatenate(parts), np.array([len(x) for x in parts])
+    counts = pa.compute.binary_length(packs).to_numpy().astype(np.int64) // 8
+    out, at = np.zeros(counts.sum(), np.uint64), 0
+    for pack, n in zip(packs, counts.tolist()):
+        gaps = np.ascontiguousarray(np.frombuffer(pack.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+        np.cumsum(gaps, out=out[at : at + n])
+        at += n
+    return out, counts
 
 
 def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text_col: str = "text",
@@ -82,10 +99,11 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        hashes, counts = unpacked(table["hashes"].to_pylist())
+        hashes, counts = unpacked(table["hashes"])
         order = np.argsort(hashes, kind="stable")
         again = np.zeros(len(hashes), bool)
-        again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+        hashes = hashes[order]
+        again[order[1:]] = hashes[1:] == hashes[:-1]
         marks = [np.packbits(x).tobytes() for x in np.split(again, np.cumsum(counts)[:-1])]
         return pa.table({"block": table["block"], "hash_range": table["hash_range"], "hashes": pa.array(counts, pa.int64()), "seen": pa.array(marks, pa.binary())})
 
@@ -106,7 +124,8 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
         edge[own.starts[removed]] += 1
         np.subtract.at(edge, until[removed], 1)
         keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
-        ends = np.concatenate([[0], np.cumsum(keep)])[own.bounds].astype(np.int64)
+        gone = np.concatenate([[0], np.cumsum(np.where(removed, until - own.starts, 0))])
+        ends = own.bounds - gone[own.words]
         column = own.rows.schema.get_field_index(text_col)
         kept = pa.LargeStringArray.from_buffers(own.rows.num_rows, pa.py_buffer(ends), pa.py_buffer(own.data[keep]))
         kept = pa.compute.if_else(own.rows[text_col].is_null(), pa.scalar(None, pa.large_string()), kept).cast(own.rows.schema.field(text_col).type)

@@ -63,6 +63,19 @@ def test_repeated_passages(docs):
         assert gone or r.text == TEXTS[r.doc_id - 1]
 
 
+def test_windows_take_little_more_memory_than_the_text():
+    import tracemalloc
+
+    text = " ".join(f"word{k}" for k in range(5000))
+    table = pa.table({"doc_id": range(60), "text": [text] * 60})
+    tracemalloc.start()
+    found = substring_dedup.BlockWindows(table, "doc_id", "text", 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.at) == 60 * 4988 and len(found.distinct) == 4988
+    assert peak < 15 * table.nbytes
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
 
